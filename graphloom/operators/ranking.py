@@ -128,21 +128,27 @@ def _sum_parts(parts: list[DataFrame]) -> DataFrame:
     return union.groupBy("run", "id").agg(F.sum("delta").alias("delta"))
 
 
-def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, runs: DataFrame,
+def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, tolerances: list[float],
                   reset_prob: float = RESET_PROB, max_rounds: int | None = None) -> DataFrame:
-    """Unnormalized PageRank for several tolerances at once.
+    """Unnormalized PageRank for several tolerances in one pass: ``tol, id, rank``.
 
-    ``runs`` has ``run, tol`` (a small table of distinct runs).  Every vertex of
-    every run starts with ``rank = delta = reset_prob``.  Returns ``run, id,
-    rank`` for every vertex of every run.
+    Every vertex of every run starts with ``rank = delta = reset_prob``; the
+    runs share the persisted edges and each round's shuffles.  ``tolerances``
+    are job parameters (a short list), so each vertex row is expanded into one
+    row per run with ``explode`` over a literal array.
     """
+    tols = sorted({float(t) for t in tolerances})
+    if not tols:
+        spark = vertex_ids.sparkSession
+        return spark.createDataFrame([], "tol double, id long, rank double")
     weighted, salts = prepare_edges(edges)
     try:
-        start = (vertex_ids.join(salts, "id", "left").crossJoin(F.broadcast(runs))
-                 .select("run", F.col("tol").cast("double").alias("tol"), "id",
-                         F.coalesce("salts", F.lit(0)).alias("salts"),
-                         F.lit(reset_prob).alias("delta")))
-        return propagate_deltas(weighted, start, reset_prob, max_rounds)
+        start = (vertex_ids.join(salts, "id", "left")
+                 .select(F.explode(F.array(*[F.lit(t) for t in tols])).alias("tol"), "id",
+                         F.coalesce("salts", F.lit(0)).alias("salts"))
+                 .select(F.col("tol").alias("run"), "tol", "id", "salts", F.lit(reset_prob).alias("delta")))
+        ranks = propagate_deltas(weighted, start, reset_prob, max_rounds)
+        return ranks.select(F.col("run").alias("tol"), "id", "rank")
     finally:
         weighted.unpersist()
 
@@ -154,8 +160,7 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 1e-4,
     A vertex without in-edges keeps exactly ``reset_prob``; sinks pass nothing
     on, so ranks do not sum to a fixed total.
     """
-    runs = vertex_ids.sparkSession.range(1).select(F.lit(0).alias("run"), F.lit(float(tol)).alias("tol"))
-    return pagerank_runs(vertex_ids, edges, runs, reset_prob, max_rounds).select("id", "rank")
+    return pagerank_runs(vertex_ids, edges, [tol], reset_prob, max_rounds).select("id", "rank")
 
 
 def normalize_to_count(ranks: DataFrame) -> DataFrame:
@@ -209,3 +214,89 @@ def most_related(ranks: DataFrame, seed_col: str = "seed", key: str | None = Non
     best = candidates.groupBy(key).agg(
         F.max_by(F.struct("id", "rank"), F.struct(F.col("rank"), -F.col("id"))).alias("best"))
     return best.select(key, F.col("best.id").alias("id"), F.col("best.rank").alias("rank"))
+
+
+def legacy_personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed: int, tol: float = 1e-3,
+                                 reset_prob: float = RESET_PROB, max_rounds: int | None = None) -> DataFrame:
+    """Personalized PageRank with the numbers of the early delta engine (Spark 1.x GraphX).
+
+    That engine started the seed at ``reset_prob`` and kept accumulating only
+    at the seed: every other vertex's rank was *replaced* by ``(1 - reset_prob)``
+    times the messages of the round in which it last received any, and its
+    delta was the change of that value (negative changes are not sent).  Ranks
+    are not normalized.  Returns ``id, rank`` for every vertex (0 if never
+    reached).
+    """
+    seed = int(seed)
+    weighted, salts = prepare_edges(edges)
+    spark = vertex_ids.sparkSession
+    try:
+        seed_row = (spark.range(1).select(F.lit(seed).cast("long").alias("id"))
+                    .join(salts, "id", "left")
+                    .select("id", F.coalesce("salts", F.lit(0)).alias("salts")))
+        ranks = cut_lineage(seed_row.select("id", F.lit(reset_prob).alias("pr")))
+        front = cut_lineage(seed_row.select(F.lit(0).alias("run"), F.lit(float(tol)).alias("tol"), "id",
+                                            "salts", F.lit(reset_prob).alias("delta")))
+        rounds = 0
+        damping = 1.0 - reset_prob
+        while True:
+            sending = front.where((F.col("delta") > F.col("tol")) & (F.col("salts") > 0))
+            if sending.isEmpty():
+                break
+            rounds += 1
+            if max_rounds is not None and rounds > max_rounds:
+                raise RuntimeError(f"personalized rank did not converge in {max_rounds} rounds")
+            got = _step(sending, weighted, damping)
+            old = ranks.withColumnRenamed("pr", "old")
+            new_pr = (F.when(F.col("id") == F.lit(seed), F.coalesce("old", F.lit(0.0))).otherwise(F.lit(0.0))
+                      + F.col("delta"))
+            updated = cut_lineage(got.join(old, "id", "left")
+                                  .select("run", "tol", "id", "salts", new_pr.alias("pr"),
+                                          (new_pr - F.coalesce("old", F.lit(0.0))).alias("delta")))
+            ranks = cut_lineage(ranks.join(updated.select("id", F.col("pr").alias("_pr")), "id", "full")
+                                .select("id", F.coalesce("_pr", "pr").alias("pr")))
+            front = updated.select("run", "tol", "id", "salts", "delta")
+        return (vertex_ids.join(ranks, "id", "left")
+                .select("id", F.coalesce("pr", F.lit(0.0)).alias("rank")))
+    finally:
+        weighted.unpersist()
+
+
+def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: float = 1e-4,
+                         reset_prob: float = RESET_PROB, max_rounds: int | None = None) -> DataFrame:
+    """Unnormalized PageRank at its fixed point, each rank within ``rel_error`` relative.
+
+    The exact ranks solve ``r = reset_prob + (1 - reset_prob) * P^T r``.  Every
+    delta is sent (tolerance 0) until the total delta mass of a round, ``S``,
+    bounds the remaining error: the map is a contraction with factor
+    ``d = 1 - reset_prob`` in the 1-norm, so all later rounds add at most
+    ``S * d / (1 - d)`` to any single rank, and every rank is at least
+    ``reset_prob``.  The bound is checked on the data each round.
+    """
+    weighted, salts = prepare_edges(edges)
+    damping = 1.0 - reset_prob
+    budget = rel_error * reset_prob
+    try:
+        start = (vertex_ids.join(salts, "id", "left")
+                 .select(F.lit(0).alias("run"), F.lit(0.0).alias("tol"), "id",
+                         F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(reset_prob).alias("delta")))
+        state = cut_lineage(start)
+        parts = [state.select("run", "id", "delta")]
+        acc = None
+        rounds = 0
+        while True:
+            mass = state.where(F.col("salts") > 0).agg(F.sum("delta")).first()[0] or 0.0
+            if mass * damping / (1.0 - damping) <= budget:
+                break
+            rounds += 1
+            if max_rounds is not None and rounds > max_rounds:
+                raise RuntimeError(f"PageRank did not reach its error bound in {max_rounds} rounds")
+            state = cut_lineage(_step(state.where(F.col("salts") > 0), weighted, damping))
+            parts.append(state.select("run", "id", "delta"))
+            if len(parts) >= 16:
+                acc = cut_lineage(_sum_parts(parts if acc is None else [acc, *parts]))
+                parts = []
+        ranks = _sum_parts(parts if acc is None else [acc, *parts])
+        return ranks.select("id", F.col("delta").alias("rank"))
+    finally:
+        weighted.unpersist()
