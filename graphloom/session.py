@@ -38,13 +38,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the reliable checkpoint folder and return it.
+    """Materialize ``df`` as a table in the checkpoint folder and read it back.
 
-    The returned DataFrame keeps the partitioning of ``df`` but none of its
-    lineage, so loops do not grow their plans and survive executor loss.
+    The returned DataFrame has none of ``df``'s lineage, so loops do not grow
+    their plans, a lost executor only costs the current round, and the size
+    estimate Spark plans with is the real size of the written files (a
+    checkpointed plan would carry its parent's estimate forward, and join
+    estimates compound over the rounds of a loop).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
