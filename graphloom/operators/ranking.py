@@ -35,8 +35,7 @@ from pyspark.sql import functions as F
 from graphloom.session import cut_lineage
 
 RESET_PROB = 0.15
-# Distinct edges per partition of the persisted edge table: enough work per
-# task that a round is not dominated by scheduling, small enough to spread.
+# Distinct edges per partition of the persisted edge table.
 EDGES_PER_PARTITION = 50_000
 
 
@@ -55,6 +54,9 @@ def prepare_edges(edges: DataFrame, salt_chunk: int | None = None) -> tuple[Data
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out_deg = pairs.groupBy("src").agg(F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout"))
     total = out_deg.agg(F.sum("fanout")).first()[0] or 0
+    # Enough edges per task that a round is not all scheduling, never more
+    # partitions than the session's shuffles; each round's frontier is shuffled
+    # to exactly this partitioning, so the edges never move again.
     n_parts = min(_partitions(edges), max(1, math.ceil(total / EDGES_PER_PARTITION)))
     if salt_chunk is None:
         salt_chunk = max(1024, math.ceil(total / (4 * n_parts)))
@@ -75,9 +77,15 @@ def prepare_edges(edges: DataFrame, salt_chunk: int | None = None) -> tuple[Data
 
 
 def _step(front: DataFrame, weighted: DataFrame, damping: float) -> DataFrame:
-    """One round: frontier deltas along weighted edges, summed per receiver."""
-    exploded = front.select("run", "tol", "id", "delta",
-                            F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    """One round: frontier deltas along weighted edges, summed per receiver.
+
+    The frontier is the build side of a shuffled hash join against the
+    co-partitioned edges, so the (larger) edge table is neither shuffled nor
+    sorted; adaptive execution may still broadcast a frontier measured small.
+    """
+    exploded = (front.select("run", "tol", "id", "delta",
+                             F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+                .repartition(weighted.rdd.getNumPartitions(), "id", "salt"))
     sent = exploded.hint("shuffle_hash").join(
         weighted, (exploded["id"] == weighted["src"]) & (exploded["salt"] == weighted["salt"]))
     return (sent.groupBy("run", "tol", F.col("dst").alias("id"), F.col("dst_salts").alias("salts"))
@@ -93,10 +101,10 @@ def propagate_deltas(weighted: DataFrame, start: DataFrame, reset_prob: float =
     and the sending vertex's salt count (0 for a vertex without out-edges).
     Vertices that never hold a delta are absent from the result.
 
-    Every round is checkpointed (one job), which keeps the plan one round deep
-    and survives executor loss.  Whether anything is still sent is asked only
-    every ``check_every`` rounds: once nothing is sent every later round is
-    empty, so the few extra rounds change no rank.
+    Every round is written to the checkpoint folder (one job), which keeps the
+    plan one round deep and survives executor loss.  Whether anything is still
+    sent is asked only every ``check_every`` rounds: once nothing is sent, every
+    later round is empty, so the few extra rounds change no rank.
     """
     damping = 1.0 - reset_prob
     sending = (F.col("delta") > F.col("tol")) & (F.col("salts") > 0)
