@@ -14,19 +14,24 @@ TABLES = ["graph_vertices", "graph_edges", "vertex_tree", "arc_lines", "label_li
 SQL = reference_queries()
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+# The sf0.01 tables and the small copy with nulls, repeated rows and repeated keys.
+DATASETS = ["sf0.01", "odd"]
+
+
+def _duck(store: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/sf0.01/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{store}/{t}.parquet'")
     return con
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(name, spark, duck, data_dir):
-    job = JOBS[name]
-    df = job(spark, f"{data_dir}/sf0.01")
+def test_job_matches_reference_sql(name, dataset, spark, data_dir):
+    store = f"{data_dir}/{dataset}"
+    duck = _duck(store)
+    df = JOBS[name](spark, store)
     got = [tuple(r) for r in df.collect()]
     expected = duck.execute(SQL[name]).fetchall()
     if got and any(getattr(v, "tzinfo", None) for v in got[0]):
