@@ -26,73 +26,28 @@ Scale notes:
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.adjacency import Adjacency, build_adjacency, expand
 from graphloom.session import cut_lineage
 
 RESET_PROB = 0.15
-# Distinct edges per partition of the persisted edge table.
-EDGES_PER_PARTITION = 50_000
-
-
-def _partitions(edges: DataFrame) -> int:
-    spark = edges.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def prepare_edges(edges: DataFrame, salt_chunk: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Weighted, salted and co-partitioned edges plus the per-source salt counts.
-
-    Returns ``(weighted, salts)``: ``weighted`` has ``src, salt, dst, w,
-    dst_salts`` where ``w = multiplicity / out-degree(src)``; ``salts`` has
-    ``id, salts`` for every vertex with an out-edge.
-    """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    out_deg = pairs.groupBy("src").agg(F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout"))
-    total = out_deg.agg(F.sum("fanout")).first()[0] or 0
-    # Enough edges per task that a round is not all scheduling, never more
-    # partitions than the session's shuffles; each round's frontier is shuffled
-    # to exactly this partitioning, so the edges never move again.
-    n_parts = min(_partitions(edges), max(1, math.ceil(total / EDGES_PER_PARTITION)))
-    if salt_chunk is None:
-        salt_chunk = max(1024, math.ceil(total / (4 * n_parts)))
-    salts = out_deg.select(F.col("src").alias("id"), "deg",
-                           F.ceil(F.col("fanout") / F.lit(salt_chunk)).cast("int").alias("salts"))
-    dst_salts = salts.select(F.col("id").alias("dst"), F.col("salts").alias("dst_salts"))
-    weighted = (pairs.join(salts.withColumnRenamed("id", "src"), "src")
-                .join(dst_salts, "dst", "left")
-                .select("src",
-                        F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-                        "dst",
-                        (F.col("mult") / F.col("deg")).alias("w"),
-                        F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"))
-                .repartition(n_parts, "src", "salt")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    weighted.count()
-    return weighted, salts.select("id", "salts")
-
-
-def _step(front: DataFrame, weighted: DataFrame, damping: float) -> DataFrame:
+def _step(front: DataFrame, adj: Adjacency, damping: float) -> DataFrame:
     """One round: frontier deltas along weighted edges, summed per receiver.
 
     The frontier is the build side of a shuffled hash join against the
     co-partitioned edges, so the (larger) edge table is neither shuffled nor
     sorted; adaptive execution may still broadcast a frontier measured small.
     """
-    exploded = (front.select("run", "tol", "id", "delta",
-                             F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-                .repartition(weighted.rdd.getNumPartitions(), "id", "salt"))
-    sent = exploded.hint("shuffle_hash").join(
-        weighted, (exploded["id"] == weighted["src"]) & (exploded["salt"] == weighted["salt"]))
+    sent = expand(adj, front, ["run", "tol", "delta"])
     return (sent.groupBy("run", "tol", F.col("dst").alias("id"), F.col("dst_salts").alias("salts"))
             .agg((F.sum(F.col("delta") * F.col("w")) * F.lit(damping)).alias("delta")))
 
 
-def propagate_deltas(weighted: DataFrame, start: DataFrame, reset_prob: float = RESET_PROB,
+def propagate_deltas(adj: Adjacency, start: DataFrame, reset_prob: float = RESET_PROB,
                      max_rounds: int | None = None, check_every: int = 3,
                      fold_every: int = 16) -> DataFrame:
     """Run the delta loop and return ``run, id, rank`` (sum of all deltas held).
@@ -119,7 +74,7 @@ def propagate_deltas(weighted: DataFrame, start: DataFrame, reset_prob: float =
             if state.where(sending).isEmpty():
                 break
             raise RuntimeError(f"delta propagation did not converge in {max_rounds} rounds")
-        state = cut_lineage(_step(state.where(sending), weighted, damping))
+        state = cut_lineage(_step(state.where(sending), adj, damping))
         rounds += 1
         parts.append(state.select("run", "id", "delta"))
         if len(parts) >= fold_every:
@@ -149,16 +104,16 @@ def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, tolerances: list[floa
     if not tols:
         spark = vertex_ids.sparkSession
         return spark.createDataFrame([], "tol double, id long, rank double")
-    weighted, salts = prepare_edges(edges)
+    adj = build_adjacency(edges)
     try:
-        start = (vertex_ids.join(salts, "id", "left")
+        start = (vertex_ids.join(adj.salts, "id", "left")
                  .select(F.explode(F.array(*[F.lit(t) for t in tols])).alias("tol"), "id",
                          F.coalesce("salts", F.lit(0)).alias("salts"))
                  .select(F.col("tol").alias("run"), "tol", "id", "salts", F.lit(reset_prob).alias("delta")))
-        ranks = propagate_deltas(weighted, start, reset_prob, max_rounds)
+        ranks = propagate_deltas(adj, start, reset_prob, max_rounds)
         return ranks.select(F.col("run").alias("tol"), "id", "rank")
     finally:
-        weighted.unpersist()
+        adj.release()
 
 
 def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 1e-4,
@@ -186,17 +141,17 @@ def personalized_runs(vertex_ids: DataFrame, edges: DataFrame, seeds: DataFrame,
     ``run, id, rank`` only for vertices reached from the run's seed (others
     have rank 0).
     """
-    weighted, salts = prepare_edges(edges)
+    adj = build_adjacency(edges)
     try:
-        start = (seeds.join(salts, seeds["seed"] == salts["id"], "left")
+        start = (seeds.join(adj.salts, seeds["seed"] == adj.salts["id"], "left")
                  .select("run", F.col("tol").cast("double").alias("tol"), F.col("seed").alias("id"),
                          F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(1.0).alias("delta")))
-        raw = propagate_deltas(weighted, start, reset_prob, max_rounds)
+        raw = propagate_deltas(adj, start, reset_prob, max_rounds)
         totals = raw.groupBy("run").agg(F.sum("rank").alias("_total"))
         return (raw.join(F.broadcast(totals), "run")
                 .select("run", "id", (F.col("rank") / F.col("_total")).alias("rank")))
     finally:
-        weighted.unpersist()
+        adj.release()
 
 
 def personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed: int, tol: float = 1e-3,
@@ -236,11 +191,11 @@ def legacy_personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed:
     reached).
     """
     seed = int(seed)
-    weighted, salts = prepare_edges(edges)
+    adj = build_adjacency(edges)
     spark = vertex_ids.sparkSession
     try:
         seed_row = (spark.range(1).select(F.lit(seed).cast("long").alias("id"))
-                    .join(salts, "id", "left")
+                    .join(adj.salts, "id", "left")
                     .select("id", F.coalesce("salts", F.lit(0)).alias("salts")))
         ranks = cut_lineage(seed_row.select("id", F.lit(reset_prob).alias("pr")))
         front = cut_lineage(seed_row.select(F.lit(0).alias("run"), F.lit(float(tol)).alias("tol"), "id",
@@ -254,7 +209,7 @@ def legacy_personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed:
             rounds += 1
             if max_rounds is not None and rounds > max_rounds:
                 raise RuntimeError(f"personalized rank did not converge in {max_rounds} rounds")
-            got = _step(sending, weighted, damping)
+            got = _step(sending, adj, damping)
             old = ranks.withColumnRenamed("pr", "old")
             new_pr = (F.when(F.col("id") == F.lit(seed), F.coalesce("old", F.lit(0.0))).otherwise(F.lit(0.0))
                       + F.col("delta"))
@@ -267,7 +222,7 @@ def legacy_personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed:
         return (vertex_ids.join(ranks, "id", "left")
                 .select("id", F.coalesce("pr", F.lit(0.0)).alias("rank")))
     finally:
-        weighted.unpersist()
+        adj.release()
 
 
 def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: float = 1e-4,
@@ -281,11 +236,11 @@ def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: flo
     ``S * d / (1 - d)`` to any single rank, and every rank is at least
     ``reset_prob``.  The bound is checked on the data each round.
     """
-    weighted, salts = prepare_edges(edges)
+    adj = build_adjacency(edges)
     damping = 1.0 - reset_prob
     budget = rel_error * reset_prob
     try:
-        start = (vertex_ids.join(salts, "id", "left")
+        start = (vertex_ids.join(adj.salts, "id", "left")
                  .select(F.lit(0).alias("run"), F.lit(0.0).alias("tol"), "id",
                          F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(reset_prob).alias("delta")))
         state = cut_lineage(start)
@@ -299,7 +254,7 @@ def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: flo
             rounds += 1
             if max_rounds is not None and rounds > max_rounds:
                 raise RuntimeError(f"PageRank did not reach its error bound in {max_rounds} rounds")
-            state = cut_lineage(_step(state.where(F.col("salts") > 0), weighted, damping))
+            state = cut_lineage(_step(state.where(F.col("salts") > 0), adj, damping))
             parts.append(state.select("run", "id", "delta"))
             if len(parts) >= 16:
                 acc = cut_lineage(_sum_parts(parts if acc is None else [acc, *parts]))
@@ -307,4 +262,4 @@ def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: flo
         ranks = _sum_parts(parts if acc is None else [acc, *parts])
         return ranks.select("id", F.col("delta").alias("rank"))
     finally:
-        weighted.unpersist()
+        adj.release()

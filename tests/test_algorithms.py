@@ -173,3 +173,19 @@ def test_hops_match_model(spark):
     src = spark.createDataFrame([(0, s)], "key long, id long")
     got = {r["id"]: r["hops"] for r in hop_distances(e, src).collect()}
     assert got == T.model_hops(edges, s)
+
+
+def test_pair_hops_match_model(spark):
+    from graphloom.operators.paths import pair_hops
+
+    edges = T.random_graph(21, 60, 110)
+    e = spark.createDataFrame(edges, "src long, dst long")
+    ids = T.vertices_of(edges)
+    pairs = [(i, ids[i], ids[-1 - i]) for i in range(12)] + [(99, ids[3], ids[3]), (98, ids[0], 2 ** 50)]
+    got = {r["key"]: r["hops"] for r in pair_hops(e, spark.createDataFrame(pairs, "key long, origin long, destination long")).collect()}
+    expected = {}
+    for k, o, d in pairs:
+        dist = T.model_hops(edges, o).get(d)
+        if dist is not None:
+            expected[k] = dist
+    assert got == expected
