@@ -33,7 +33,7 @@ MIN_SALT_CHUNK = 1024
 
 @dataclass
 class Adjacency:
-    """``edges``: ``src, salt, dst, w, dst_salts``; ``salts``: ``id, salts``."""
+    """``edges``: ``src, salt, dst, w, dst_salts, dst_deg``; ``salts``: ``id, salts, deg``."""
 
     edges: DataFrame
     salts: DataFrame
@@ -55,30 +55,33 @@ def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacenc
         salt_chunk = max(MIN_SALT_CHUNK, math.ceil(total / (4 * n_parts)))
     salts = out_deg.select(F.col("src").alias("id"), "deg",
                            F.ceil(F.col("fanout") / F.lit(salt_chunk)).cast("int").alias("salts"))
-    dst_salts = salts.select(F.col("id").alias("dst"), F.col("salts").alias("dst_salts"))
+    dst_salts = salts.select(F.col("id").alias("dst"), F.col("salts").alias("dst_salts"),
+                             F.col("deg").alias("dst_deg"))
     table = (pairs.join(salts.withColumnRenamed("id", "src"), "src")
              .join(dst_salts, "dst", "left")
              .select("src",
                      F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
                      "dst",
                      (F.col("mult") / F.col("deg")).alias("w"),
-                     F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"))
+                     F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"),
+                     F.coalesce("dst_deg", F.lit(0)).cast("long").alias("dst_deg"))
              .repartition(n_parts, "src", "salt")
              .persist(StorageLevel.MEMORY_AND_DISK))
     table.count()
-    return Adjacency(table, salts.select("id", "salts"), n_parts)
+    return Adjacency(table, salts.select("id", "salts", F.col("deg").cast("long").alias("deg")), n_parts)
 
 
 def with_salts(adj: Adjacency, rows: DataFrame) -> DataFrame:
-    """``rows`` (with ``id``) plus the vertex's salt count (0 without out-edges)."""
+    """``rows`` (with ``id``) plus the vertex's salt count and out-degree (0 without out-edges)."""
     return (rows.join(adj.salts, "id", "left")
-            .withColumn("salts", F.coalesce(F.col("salts"), F.lit(0))))
+            .withColumn("salts", F.coalesce(F.col("salts"), F.lit(0)))
+            .withColumn("deg", F.coalesce(F.col("deg"), F.lit(0).cast("long"))))
 
 
 def expand(adj: Adjacency, frontier: DataFrame, carry: list[str]) -> DataFrame:
     """Join frontier rows (``id``, ``salts`` and ``carry`` columns) to their out-edges.
 
-    Returns ``carry`` columns plus ``dst``, ``w`` and ``dst_salts`` per edge.
+    Returns ``carry`` columns plus ``dst``, ``w``, ``dst_salts`` and ``dst_deg`` per edge.
     The frontier is the build side of a shuffled hash join, shuffled to the
     table's partitioning; adaptive execution may still broadcast it when it
     measures small.
@@ -89,4 +92,5 @@ def expand(adj: Adjacency, frontier: DataFrame, carry: list[str]) -> DataFrame:
     edges = adj.edges
     joined = exploded.hint("shuffle_hash").join(
         edges, (exploded["id"] == edges["src"]) & (exploded["salt"] == edges["salt"]))
-    return joined.select(*[exploded[c] for c in carry], edges["dst"], edges["w"], edges["dst_salts"])
+    return joined.select(*[exploded[c] for c in carry], edges["dst"], edges["w"], edges["dst_salts"],
+                         edges["dst_deg"])

@@ -106,7 +106,7 @@ def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, tolerances: list[floa
         return spark.createDataFrame([], "tol double, id long, rank double")
     adj = build_adjacency(edges)
     try:
-        start = (vertex_ids.join(adj.salts, "id", "left")
+        start = (vertex_ids.join(adj.salts.select("id", "salts"), "id", "left")
                  .select(F.explode(F.array(*[F.lit(t) for t in tols])).alias("tol"), "id",
                          F.coalesce("salts", F.lit(0)).alias("salts"))
                  .select(F.col("tol").alias("run"), "tol", "id", "salts", F.lit(reset_prob).alias("delta")))
