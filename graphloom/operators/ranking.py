@@ -127,10 +127,15 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 1e-4,
 
 
 def normalize_to_count(ranks: DataFrame) -> DataFrame:
-    """Scale ranks so that they sum to the number of vertices."""
-    totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s"))
-    return (ranks.crossJoin(F.broadcast(totals))
-            .select("id", (F.col("rank") * F.col("n") / F.col("s")).alias("rank")))
+    """Scale ranks so that they sum to the number of vertices.
+
+    The count and the sum are one aggregation; only those two numbers reach
+    the driver, and the scale is applied as a literal.
+    """
+    n, total = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
+    if not n:
+        return ranks.select("id", "rank")
+    return ranks.select("id", (F.col("rank") * F.lit(float(n) / total)).alias("rank"))
 
 
 def personalized_runs(vertex_ids: DataFrame, edges: DataFrame, seeds: DataFrame,
@@ -148,7 +153,7 @@ def personalized_runs(vertex_ids: DataFrame, edges: DataFrame, seeds: DataFrame,
                          F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(1.0).alias("delta")))
         raw = propagate_deltas(adj, start, reset_prob, max_rounds)
         totals = raw.groupBy("run").agg(F.sum("rank").alias("_total"))
-        return (raw.join(F.broadcast(totals), "run")
+        return (raw.join(totals, "run")
                 .select("run", "id", (F.col("rank") / F.col("_total")).alias("rank")))
     finally:
         adj.release()

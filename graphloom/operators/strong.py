@@ -22,45 +22,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators.adjacency import build_adjacency, expand, with_salts
+from graphloom.operators.paths import hop_distances, reversed_edges
 from graphloom.session import cut_lineage
 
 
 def _forward_colours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, colour``: the lowest id among the vertices that reach each vertex."""
-    colour = cut_lineage(vertices.select("id", F.col("id").alias("colour")))
-    frontier = colour
-    while True:
-        offers = (frontier.join(edges, frontier["id"] == edges["src"])
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer")))
-        better = cut_lineage(offers.join(colour, "id").where(F.col("offer") < F.col("colour"))
-                             .select("id", F.col("offer").alias("colour")))
-        if better.isEmpty():
-            return colour
-        colour = cut_lineage(colour.join(better.withColumnRenamed("colour", "better"), "id", "left")
-                             .select("id", F.coalesce("better", "colour").alias("colour")))
-        frontier = better
+    """``id, colour``: the lowest id among the vertices that reach each vertex.
+
+    Minimum-label propagation along the edges; only vertices whose colour
+    dropped in the last round send, through the co-partitioned adjacency.
+    """
+    adj = build_adjacency(edges)
+    try:
+        colour = cut_lineage(with_salts(adj, vertices.select("id")).select("id", F.col("id").alias("colour"), "salts"))
+        frontier = colour
+        while True:
+            offers = (expand(adj, frontier.withColumnRenamed("colour", "key"), ["key"])
+                      .groupBy(F.col("dst").alias("id"), F.col("dst_salts").alias("salts"))
+                      .agg(F.min("key").alias("offer")))
+            better = cut_lineage(offers.join(colour.select("id", "colour"), "id")
+                                 .where(F.col("offer") < F.col("colour"))
+                                 .select("id", F.col("offer").alias("colour"), "salts"))
+            if better.isEmpty():
+                return colour.select("id", "colour")
+            colour = cut_lineage(colour.join(better.select("id", F.col("colour").alias("better")), "id", "left")
+                                 .select("id", F.coalesce("better", "colour").alias("colour"), "salts"))
+            frontier = better
+    finally:
+        adj.release()
 
 
 def _backward_close(colour: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, component`` for the vertices that reach the root of their colour."""
+    """``id, component`` for the vertices that reach the root of their colour.
+
+    A colour's root is the vertex whose colour is its own id.  Walking the
+    edges backward from every root at once (one keyed search), restricted to
+    edges inside a colour, reaches exactly the root's strong component.
+    """
     same = (edges.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("cs")), "src")
             .join(colour.select(F.col("id").alias("dst"), F.col("colour").alias("cd")), "dst")
             .where(F.col("cs") == F.col("cd"))
-            .select("src", "dst", F.col("cs").alias("component")))
-    same = cut_lineage(same)
-    found = cut_lineage(colour.where(F.col("id") == F.col("colour"))
-                        .select("id", F.col("colour").alias("component")))
-    frontier = found
-    while True:
-        back = (frontier.select(F.col("id").alias("dst"), "component")
-                .join(same, ["dst", "component"])
-                .select(F.col("src").alias("id"), "component").distinct()
-                .join(found, "id", "left_anti"))
-        back = cut_lineage(back)
-        if back.isEmpty():
-            return found
-        found = cut_lineage(found.unionByName(back))
-        frontier = back
+            .select("src", "dst"))
+    roots = colour.where(F.col("id") == F.col("colour")).select(F.col("id").alias("key"), "id")
+    found = hop_distances(reversed_edges(same), roots)
+    return found.select("id", F.col("key").alias("component"))
 
 
 def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:

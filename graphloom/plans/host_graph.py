@@ -216,19 +216,28 @@ def simplify_edges(spark: SparkSession, store: str) -> DataFrame:
 
 
 def graph_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Vertex and edge counts of the host graph, all and filtered, in one row."""
+    """Vertex and edge counts of the host graph, all and filtered, in one row.
+
+    Vertex rows and edge rows are tagged and unioned so that every count,
+    including the two distinct counts, comes out of a single aggregation.
+    """
     vertices = read_table(spark, store, VERTICES, ["vertex_id"])
     edges = read_table(spark, store, EDGES, ["fromv", "tov"])
-    edge_stats = edges.agg(F.count(F.lit(1)).alias("edges"),
-                           F.count_if(F.col("fromv") == F.col("tov")).alias("loops"),
-                           F.count_if(F.col("fromv") > F.col("tov")).alias("descending"))
-    pairs = edges.select("fromv", "tov").distinct().agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    vertex_rows = vertices.agg(F.count(F.lit(1)).alias("vertex_rows"))
-    all_ids = G.endpoint_ids(edges.select(F.col("fromv").alias("src"), F.col("tov").alias("dst"))) \
-        .unionByName(vertices.select(F.col("vertex_id").alias("id"))).distinct() \
-        .agg(F.count(F.lit(1)).alias("vertices"))
-    return (vertex_rows.crossJoin(all_ids).crossJoin(edge_stats).crossJoin(pairs)
-            .select("vertex_rows", "vertices", "edges", "loops", "descending", "distinct_pairs"))
+    rows = (vertices.select(F.lit(True).alias("is_vertex"), F.col("vertex_id").alias("a"),
+                            F.lit(None).cast("long").alias("b"))
+            .unionByName(edges.select(F.lit(False).alias("is_vertex"), F.col("fromv").alias("a"),
+                                      F.col("tov").alias("b"))))
+    is_edge = ~F.col("is_vertex")
+    ends = F.when(is_edge, F.array("a", "b")).otherwise(F.array("a"))
+    per_id = rows.select("is_vertex", "a", "b", F.posexplode(ends).alias("pos", "id"))
+    first = F.col("pos") == 0
+    return per_id.agg(
+        F.count_if(F.col("is_vertex") & first).alias("vertex_rows"),
+        F.count_distinct("id").alias("vertices"),
+        F.count_if(is_edge & first).alias("edges"),
+        F.count_if(is_edge & first & (F.col("a") == F.col("b"))).alias("loops"),
+        F.count_if(is_edge & first & (F.col("a") > F.col("b"))).alias("descending"),
+        F.count_distinct(F.when(is_edge & first, F.struct("a", "b"))).alias("distinct_pairs"))
 
 
 def triplets(spark: SparkSession, store: str) -> DataFrame:
