@@ -18,7 +18,7 @@ from graphloom.functions.results import (COMPONENTS_KEY, PAGERANK_KEY, TRIANGLES
 from graphloom.operators import graph as G
 from graphloom.operators.components import component_sizes as sizes_of
 from graphloom.operators.components import weak_components
-from graphloom.operators.paths import hop_distances, pair_hops, reversed_edges
+from graphloom.operators.paths import hop_distances, reversed_edges, shortest_hops
 from graphloom.operators.ranking import (fixed_point_pagerank, normalize_to_count, pagerank,
                                          personalized_pagerank)
 from graphloom.operators.strong import strong_components
@@ -133,9 +133,9 @@ def keyed_hop_distance(spark: SparkSession, store: str, origin: int = DEFAULT_OR
     ids = g.vertex_ids()
     if ids.where(F.col("id") == origin).isEmpty():
         raise ValueError(f"origin {origin} is not a vertex of the graph")
-    query = spark.createDataFrame([(0, origin, destination)], "key long, origin long, destination long")
-    found = pair_hops(g.edge_pairs(), query)
-    return query.join(found, "key", "left").select("origin", "destination", "hops")
+    query = spark.createDataFrame([(origin, destination)], "origin long, destination long")
+    found = shortest_hops(g, query)
+    return query.join(found, ["origin", "destination"], "left").select("origin", "destination", "hops")
 
 
 def landmark_distances(spark: SparkSession, store: str, landmarks=DEFAULT_LANDMARKS) -> DataFrame:

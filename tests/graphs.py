@@ -142,3 +142,28 @@ def model_hops(edges, source):
                 dist[y] = dist[x] + 1
                 todo.append(y)
     return dist
+
+
+def model_legacy_personalized(vertices, edges, seed, tol=1e-3, reset=0.15):
+    """The early engine's personalized rank: the seed accumulates, others keep their last message."""
+    out = defaultdict(list)
+    for a, b in edges:
+        out[a].append(b)
+    rank = {v: 0.0 for v in vertices}
+    rank[seed] = reset
+    delta = {seed: reset}
+    while True:
+        msg = defaultdict(float)
+        for v, d in delta.items():
+            if d > tol and out[v]:
+                for w in out[v]:
+                    msg[w] += d / len(out[v])
+        if not msg:
+            break
+        delta = {}
+        for w, m in msg.items():
+            old = rank[w]
+            new = (old if w == seed else 0.0) + (1 - reset) * m
+            rank[w] = new
+            delta[w] = new - old
+    return rank

@@ -95,12 +95,14 @@ def test_normalized_ranks_sum_to_vertex_count(spark):
     assert sum(got.values()) == pytest.approx(len(got))
 
 
-def test_legacy_personalized_seed_only_accumulates(spark):
-    v, e = _frames(spark, [(1, 2), (2, 3), (3, 1)])
-    got = _as_dict(legacy_personalized_pagerank(v, e, seed=1, tol=1e-3), "rank")
-    # 1 -> 2 -> 3 -> 1: 2 and 3 hold their last message, the seed accumulates.
-    assert got[2] == pytest.approx(0.85 ** 1 * 0.15 * 0.85 ** (3 * 14), rel=0.5) or got[2] < 0.15
-    assert got[1] > 0.15
+def test_legacy_personalized_matches_model(spark):
+    edges = T.random_graph(13, 40, 160) + [(1, 2), (2, 3), (3, 1)]
+    v, e = _frames(spark, edges)
+    seed = edges[0][0]
+    expected = T.model_legacy_personalized(T.vertices_of(edges), edges, seed)
+    got = _as_dict(legacy_personalized_pagerank(v, e, seed=seed, tol=1e-3), "rank")
+    assert got == pytest.approx(expected, rel=1e-9, abs=1e-15)
+    assert got[seed] >= 0.15
 
 
 def test_follower_components(spark):
