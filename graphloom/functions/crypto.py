@@ -6,8 +6,9 @@ AES-128 in ECB mode with PKCS#5 padding and written as standard Base64 without
 line breaks.  All of it runs as built-in Spark expressions (no Python UDF).
 
 ECB enciphers equal values to equal ciphertexts, which is what makes the
-stored form comparable, and also what leaks equality; prefer ``mode="GCM"``
-for new data.  Pass the passphrase as a Column (for instance from a secret
+stored form comparable, and also what leaks equality; it is therefore an
+explicit compatibility mode (``mode="ECB"``) and the functions default to GCM,
+which uses a random nonce per value.  Pass the passphrase as a Column (for instance from a secret
 store) rather than a literal if it must not appear in query plans and logs.
 """
 
@@ -27,14 +28,14 @@ def derive_key(passphrase: Column | str, salt: Column | str) -> Column:
     return F.unhex(F.substring(digest, 1, 32))
 
 
-def encrypt(value: Column, key: Column, mode: str = "ECB") -> Column:
+def encrypt(value: Column, key: Column, mode: str = "GCM") -> Column:
     """Base64 ciphertext of the UTF-8 text ``value``; null stays null."""
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
     cipher = F.aes_encrypt(F.encode(value, "UTF-8"), key, F.lit(mode), F.lit(padding))
     return F.regexp_replace(F.base64(cipher), r"[\r\n]", "")
 
 
-def decrypt(cipher_text: Column, key: Column, mode: str = "ECB") -> Column:
+def decrypt(cipher_text: Column, key: Column, mode: str = "GCM") -> Column:
     """Text of a Base64 ciphertext; null when it is not valid under ``key``."""
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
     raw = F.try_to_binary(cipher_text, F.lit("base64"))
@@ -43,7 +44,7 @@ def decrypt(cipher_text: Column, key: Column, mode: str = "ECB") -> Column:
 
 
 def encrypt_columns(df, columns: list[str], passphrase: Column | str, salt: Column | str,
-                    mode: str = "ECB", suffix: str = ""):
+                    mode: str = "GCM", suffix: str = ""):
     """Encrypt each named column in place (or into ``<name><suffix>``)."""
     key = derive_key(passphrase, salt)
     for c in columns:
@@ -52,7 +53,7 @@ def encrypt_columns(df, columns: list[str], passphrase: Column | str, salt: Colu
 
 
 def decrypt_columns(df, columns: list[str], passphrase: Column | str, salt: Column | str,
-                    mode: str = "ECB", suffix: str = ""):
+                    mode: str = "GCM", suffix: str = ""):
     """Decrypt each named column in place (or into ``<name><suffix>``)."""
     key = derive_key(passphrase, salt)
     for c in columns:

@@ -300,13 +300,13 @@ def encrypt_columns(spark: SparkSession, store: str, key: str = "key", salt: str
     key = params.text("key", key)
     salt = params.text("salt", salt)
     v = read_table(spark, store, VERTICES, ["vertex_id", "vertex_name"])
-    return v.select("vertex_id", encrypt(F.col("vertex_name"), derive_key(key, salt)).alias("name_cipher"))
+    return v.select("vertex_id", encrypt(F.col("vertex_name"), derive_key(key, salt), mode="ECB").alias("name_cipher"))
 
 
 def decrypt_columns(spark: SparkSession, store: str, key: str = "key", salt: str = "salt") -> DataFrame:
     """Encrypt the host names, then decrypt them back: ``vertex_id, vertex_name``."""
     cipher = encrypt_columns(spark, store, key, salt)
-    return cipher.select("vertex_id", decrypt(F.col("name_cipher"), derive_key(key, salt)).alias("vertex_name"))
+    return cipher.select("vertex_id", decrypt(F.col("name_cipher"), derive_key(key, salt), mode="ECB").alias("vertex_name"))
 
 
 # --------------------------------------------------------------- write-back

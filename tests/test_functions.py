@@ -13,8 +13,9 @@ def test_cipher_check_value_and_round_trip(spark):
     names = [("hello",), ("naïve ψ host",), ("x" * 100,), (None,), ("",)]
     df = spark.createDataFrame(names, "v string")
     key = derive_key("key", "salt")
-    out = df.select("v", encrypt(F.col("v"), key).alias("c")).select(
-        "v", "c", decrypt(F.col("c"), key).alias("back"), decrypt(F.col("c"), derive_key("other", "salt")).alias("wrong"))
+    out = df.select("v", encrypt(F.col("v"), key, mode="ECB").alias("c")).select(
+        "v", "c", decrypt(F.col("c"), key, mode="ECB").alias("back"),
+        decrypt(F.col("c"), derive_key("other", "salt"), mode="ECB").alias("wrong"))
     rows = {r["v"]: r for r in out.collect()}
     assert rows["hello"]["c"] == "pmGYPKB3aremawGZ3DEQng=="
     for v, r in rows.items():
@@ -47,3 +48,11 @@ def test_with_result_keeps_other_keys(spark):
     assert rows[4]["PageRank"]["result"]["value"] == "0.25" and rows[4]["Other"] == {}
     got = {r["id"]: r["v"] for r in df.select("id", stored(F.col("comp"), "Imported", "origin").alias("v")).collect()}
     assert got[1] is None and got[2] is None and got[3]["value"] == "crawl" and got[4] is None
+
+
+def test_gcm_round_trip_hides_equal_values(spark):
+    df = spark.createDataFrame([("same",), ("same",)], "v string")
+    key = derive_key("key", "salt")
+    rows = df.select(encrypt(F.col("v"), key).alias("c")).select("c", decrypt(F.col("c"), key).alias("back")).collect()
+    assert rows[0]["c"] != rows[1]["c"]
+    assert [r["back"] for r in rows] == ["same", "same"]

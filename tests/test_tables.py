@@ -57,3 +57,13 @@ def test_hierarchy_round_trip(spark, tmp_path):
                                  "node_id int, node_name string, parents array<int>")
     back = write_table(tree, fresh_table_path(spark, "tree", str(tmp_path)))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tree.collect()))
+
+
+def test_add_vertices_new_row_wins(spark):
+    from graphloom.operators.graph import Graph, add_vertices
+
+    g = Graph(spark.createDataFrame([(1, "a", 28), (2, "b", 27)], "id long, name string, age int"),
+              spark.createDataFrame([(1, 2)], "src long, dst long"))
+    added = add_vertices(g, spark.createDataFrame([(2, "B", 30), (7, "g", 50)], "id long, name string, age int"))
+    assert sorted(map(tuple, added.vertices.collect())) == [(1, "a", 28), (2, "B", 30), (7, "g", 50)]
+    assert added.edges.count() == 1
