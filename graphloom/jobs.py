@@ -51,6 +51,7 @@ JOBS = {
     "edge_list_strong_components": edge_list.edge_list_strong_components,
     "edge_list_most_related": edge_list.edge_list_most_related,
     "legacy_personalized_pagerank": edge_list.legacy_personalized_pagerank_job,
+    "edge_list_hop_distance": edge_list.edge_list_hop_distance,
     "doc_components": documents.doc_components,
     "doc_pagerank": documents.doc_pagerank,
     "doc_triangle_count": documents.doc_triangle_count,
