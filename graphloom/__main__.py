@@ -27,12 +27,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("store", help="folder holding the input tables")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out", help="folder to write the result to (shown if absent)")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     params = {}
     for item in args.param:
         name, _, value = item.partition("=")
         params[name] = _value(value)
-    spark = SparkSession.builder.appName(f"graphloom {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"graphloom {args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = JOBS[args.job](spark, args.store, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -10,6 +10,7 @@ from graphloom.functions.text import space_tokens
 
 
 def test_cipher_check_value_and_round_trip(spark):
+    # Passphrases, salts and names here are made up for the test.
     names = [("hello",), ("naïve ψ host",), ("x" * 100,), (None,), ("",)]
     df = spark.createDataFrame(names, "v string")
     key = derive_key("key", "salt")
@@ -51,6 +52,7 @@ def test_with_result_keeps_other_keys(spark):
 
 
 def test_gcm_round_trip_hides_equal_values(spark):
+    # Made-up passphrase and value.
     df = spark.createDataFrame([("same",), ("same",)], "v string")
     key = derive_key("key", "salt")
     rows = df.select(encrypt(F.col("v"), key).alias("c")).select("c", decrypt(F.col("c"), key).alias("back")).collect()
