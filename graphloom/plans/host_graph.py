@@ -26,7 +26,7 @@ from graphloom.operators.triangles import triangle_counts
 from graphloom.operators.upsert import write_back
 from graphloom.plans import params
 from graphloom.session import fresh_table_path, same_location, write_table
-from graphloom.sources.tables import load_host_graph, read_table, table_path
+from graphloom.sources.tables import load_host_graph, read_edges, read_table, table_path
 
 VERTICES = "graph_vertices"
 EDGES = "graph_edges"
@@ -183,10 +183,9 @@ def sink_vertices(spark: SparkSession, store: str) -> DataFrame:
 
 def edge_weights(spark: SparkSession, store: str) -> DataFrame:
     """Every edge with its PageRank transition weight ``1 / out-degree(fromv)``."""
-    edges = read_table(spark, store, EDGES, ["edge_id", "fromv", "tov"])
-    out_deg = edges.groupBy("fromv").agg(F.count(F.lit(1)).alias("deg"))
-    return edges.join(out_deg, "fromv").select("edge_id", "fromv", "tov",
-                                               (F.lit(1.0) / F.col("deg")).alias("weight"))
+    edges = read_edges(spark, store, EDGES, attrs=["edge_id"])
+    return G.transition_weights(edges).select("edge_id", F.col("src").alias("fromv"),
+                                              F.col("dst").alias("tov"), "weight")
 
 
 def filter_vertices(spark: SparkSession, store: str, kind: str = "portal") -> DataFrame:
