@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphloom.operators.upsert import latest_changes, merge_upserts, upsert_actions
 from graphloom.session import fresh_table_path, same_location, write_table
