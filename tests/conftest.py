@@ -53,7 +53,8 @@ def _norm(value):
 def rows_close(left, right, rel=1e-9) -> list[str]:
     """Differences between two row lists compared as multisets (floats to ``rel``)."""
     def key(row):
-        return tuple((0, "") if v is None else (1, repr(_norm(v)) if not isinstance(v, float) else "")
+        # Floats take part rounded, so that float key columns (a tolerance) order rows too.
+        return tuple((0, "") if v is None else (1, repr(_norm(v)) if not isinstance(v, float) else f"{v:.6e}")
                      for v in row)
     a = sorted((tuple(r) for r in left), key=key)
     b = sorted((tuple(r) for r in right), key=key)
