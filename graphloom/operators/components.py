@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -71,9 +71,10 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int | N
     Edge direction is ignored; loops and parallel edges change nothing; a
     vertex without edges is its own component.
     """
-    forest = star_forest(edges, max_rounds)
-    return (vertex_ids.join(forest, vertex_ids["id"] == forest["x"], "left")
-            .select("id", F.coalesce(F.col("p"), F.col("id")).alias("component")))
+    with scratch(vertex_ids.sparkSession):
+        forest = star_forest(edges, max_rounds)
+        return keep(vertex_ids.join(forest, vertex_ids["id"] == forest["x"], "left")
+                    .select("id", F.coalesce(F.col("p"), F.col("id")).alias("component")))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

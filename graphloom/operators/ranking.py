@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.adjacency import Adjacency, build_adjacency, expand
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 RESET_PROB = 0.15
 
@@ -106,12 +106,13 @@ def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, tolerances: list[floa
         return spark.createDataFrame([], "tol double, id long, rank double")
     adj = build_adjacency(edges)
     try:
-        start = (vertex_ids.join(adj.salts.select("id", "salts"), "id", "left")
-                 .select(F.explode(F.array(*[F.lit(t) for t in tols])).alias("tol"), "id",
-                         F.coalesce("salts", F.lit(0)).alias("salts"))
-                 .select(F.col("tol").alias("run"), "tol", "id", "salts", F.lit(reset_prob).alias("delta")))
-        ranks = propagate_deltas(adj, start, reset_prob, max_rounds)
-        return ranks.select(F.col("run").alias("tol"), "id", "rank")
+        with scratch(vertex_ids.sparkSession):
+            start = (vertex_ids.join(adj.salts.select("id", "salts"), "id", "left")
+                     .select(F.explode(F.array(*[F.lit(t) for t in tols])).alias("tol"), "id",
+                             F.coalesce("salts", F.lit(0)).alias("salts"))
+                     .select(F.col("tol").alias("run"), "tol", "id", "salts", F.lit(reset_prob).alias("delta")))
+            ranks = propagate_deltas(adj, start, reset_prob, max_rounds)
+            return keep(ranks.select(F.col("run").alias("tol"), "id", "rank"))
     finally:
         adj.release()
 
@@ -148,13 +149,14 @@ def personalized_runs(vertex_ids: DataFrame, edges: DataFrame, seeds: DataFrame,
     """
     adj = build_adjacency(edges)
     try:
-        start = (seeds.join(adj.salts, seeds["seed"] == adj.salts["id"], "left")
-                 .select("run", F.col("tol").cast("double").alias("tol"), F.col("seed").alias("id"),
-                         F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(1.0).alias("delta")))
-        raw = propagate_deltas(adj, start, reset_prob, max_rounds)
-        totals = raw.groupBy("run").agg(F.sum("rank").alias("_total"))
-        return (raw.join(totals, "run")
-                .select("run", "id", (F.col("rank") / F.col("_total")).alias("rank")))
+        with scratch(vertex_ids.sparkSession):
+            start = (seeds.join(adj.salts, seeds["seed"] == adj.salts["id"], "left")
+                     .select("run", F.col("tol").cast("double").alias("tol"), F.col("seed").alias("id"),
+                             F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(1.0).alias("delta")))
+            raw = propagate_deltas(adj, start, reset_prob, max_rounds)
+            totals = raw.groupBy("run").agg(F.sum("rank").alias("_total"))
+            return keep(raw.join(totals, "run")
+                        .select("run", "id", (F.col("rank") / F.col("_total")).alias("rank")))
     finally:
         adj.release()
 
@@ -173,8 +175,8 @@ def personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed: int, to
 def most_related(ranks: DataFrame, seed_col: str = "seed", key: str | None = None) -> DataFrame:
     """The highest-ranked vertex other than the seed, ties to the lowest id.
 
-    With ``key`` (a run column) the choice is made per run with a window over
-    a per-run partition; without it, over the whole frame.
+    With ``key`` (a run column) the choice is made per run by one ``max_by``
+    aggregation (partial per map task); without it, as a top-1 over the frame.
     """
     candidates = ranks.where(F.col("id") != F.col(seed_col))
     if key is None:
@@ -198,34 +200,35 @@ def legacy_personalized_pagerank(vertex_ids: DataFrame, edges: DataFrame, seed:
     seed = int(seed)
     adj = build_adjacency(edges)
     spark = vertex_ids.sparkSession
+    damping = 1.0 - reset_prob
     try:
-        seed_row = (spark.range(1).select(F.lit(seed).cast("long").alias("id"))
-                    .join(adj.salts, "id", "left")
-                    .select("id", F.coalesce("salts", F.lit(0)).alias("salts")))
-        ranks = cut_lineage(seed_row.select("id", F.lit(reset_prob).alias("pr")))
-        front = cut_lineage(seed_row.select(F.lit(0).alias("run"), F.lit(float(tol)).alias("tol"), "id",
-                                            "salts", F.lit(reset_prob).alias("delta")))
-        rounds = 0
-        damping = 1.0 - reset_prob
-        while True:
-            sending = front.where((F.col("delta") > F.col("tol")) & (F.col("salts") > 0))
-            if sending.isEmpty():
-                break
-            rounds += 1
-            if max_rounds is not None and rounds > max_rounds:
-                raise RuntimeError(f"personalized rank did not converge in {max_rounds} rounds")
-            got = _step(sending, adj, damping)
-            old = ranks.withColumnRenamed("pr", "old")
-            new_pr = (F.when(F.col("id") == F.lit(seed), F.coalesce("old", F.lit(0.0))).otherwise(F.lit(0.0))
-                      + F.col("delta"))
-            updated = cut_lineage(got.join(old, "id", "left")
-                                  .select("run", "tol", "id", "salts", new_pr.alias("pr"),
-                                          (new_pr - F.coalesce("old", F.lit(0.0))).alias("delta")))
-            ranks = cut_lineage(ranks.join(updated.select("id", F.col("pr").alias("_pr")), "id", "full")
-                                .select("id", F.coalesce("_pr", "pr").alias("pr")))
-            front = updated.select("run", "tol", "id", "salts", "delta")
-        return (vertex_ids.join(ranks, "id", "left")
-                .select("id", F.coalesce("pr", F.lit(0.0)).alias("rank")))
+        with scratch(spark):
+            seed_row = (spark.range(1).select(F.lit(seed).cast("long").alias("id"))
+                        .join(adj.salts, "id", "left")
+                        .select("id", F.coalesce("salts", F.lit(0)).alias("salts")))
+            ranks = cut_lineage(seed_row.select("id", F.lit(reset_prob).alias("pr")))
+            front = cut_lineage(seed_row.select(F.lit(0).alias("run"), F.lit(float(tol)).alias("tol"), "id",
+                                                "salts", F.lit(reset_prob).alias("delta")))
+            rounds = 0
+            while True:
+                sending = front.where((F.col("delta") > F.col("tol")) & (F.col("salts") > 0))
+                if sending.isEmpty():
+                    break
+                rounds += 1
+                if max_rounds is not None and rounds > max_rounds:
+                    raise RuntimeError(f"personalized rank did not converge in {max_rounds} rounds")
+                got = _step(sending, adj, damping)
+                old = ranks.withColumnRenamed("pr", "old")
+                new_pr = (F.when(F.col("id") == F.lit(seed), F.coalesce("old", F.lit(0.0))).otherwise(F.lit(0.0))
+                          + F.col("delta"))
+                updated = cut_lineage(got.join(old, "id", "left")
+                                      .select("run", "tol", "id", "salts", new_pr.alias("pr"),
+                                              (new_pr - F.coalesce("old", F.lit(0.0))).alias("delta")))
+                ranks = cut_lineage(ranks.join(updated.select("id", F.col("pr").alias("_pr")), "id", "full")
+                                    .select("id", F.coalesce("_pr", "pr").alias("pr")))
+                front = updated.select("run", "tol", "id", "salts", "delta")
+            return keep(vertex_ids.join(ranks, "id", "left")
+                        .select("id", F.coalesce("pr", F.lit(0.0)).alias("rank")))
     finally:
         adj.release()
 
@@ -245,26 +248,27 @@ def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: flo
     damping = 1.0 - reset_prob
     budget = rel_error * reset_prob
     try:
-        start = (vertex_ids.join(adj.salts, "id", "left")
-                 .select(F.lit(0).alias("run"), F.lit(0.0).alias("tol"), "id",
-                         F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(reset_prob).alias("delta")))
-        state = cut_lineage(start)
-        parts = [state.select("run", "id", "delta")]
-        acc = None
-        rounds = 0
-        while True:
-            mass = state.where(F.col("salts") > 0).agg(F.sum("delta")).first()[0] or 0.0
-            if mass * damping / (1.0 - damping) <= budget:
-                break
-            rounds += 1
-            if max_rounds is not None and rounds > max_rounds:
-                raise RuntimeError(f"PageRank did not reach its error bound in {max_rounds} rounds")
-            state = cut_lineage(_step(state.where(F.col("salts") > 0), adj, damping))
-            parts.append(state.select("run", "id", "delta"))
-            if len(parts) >= 16:
-                acc = cut_lineage(_sum_parts(parts if acc is None else [acc, *parts]))
-                parts = []
-        ranks = _sum_parts(parts if acc is None else [acc, *parts])
-        return ranks.select("id", F.col("delta").alias("rank"))
+        with scratch(vertex_ids.sparkSession):
+            start = (vertex_ids.join(adj.salts, "id", "left")
+                     .select(F.lit(0).alias("run"), F.lit(0.0).alias("tol"), "id",
+                             F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(reset_prob).alias("delta")))
+            state = cut_lineage(start)
+            parts = [state.select("run", "id", "delta")]
+            acc = None
+            rounds = 0
+            while True:
+                mass = state.where(F.col("salts") > 0).agg(F.sum("delta")).first()[0] or 0.0
+                if mass * damping / (1.0 - damping) <= budget:
+                    break
+                rounds += 1
+                if max_rounds is not None and rounds > max_rounds:
+                    raise RuntimeError(f"PageRank did not reach its error bound in {max_rounds} rounds")
+                state = cut_lineage(_step(state.where(F.col("salts") > 0), adj, damping))
+                parts.append(state.select("run", "id", "delta"))
+                if len(parts) >= 16:
+                    acc = cut_lineage(_sum_parts(parts if acc is None else [acc, *parts]))
+                    parts = []
+            ranks = _sum_parts(parts if acc is None else [acc, *parts])
+            return keep(ranks.select("id", F.col("delta").alias("rank")))
     finally:
         adj.release()

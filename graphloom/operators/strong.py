@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.adjacency import build_adjacency, expand, with_salts
 from graphloom.operators.paths import hop_distances, reversed_edges
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 
 def _forward_colours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -71,34 +71,35 @@ def _backward_close(colour: DataFrame, edges: DataFrame) -> DataFrame:
 
 def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``id, component``: the lowest id of each vertex's strong component."""
-    e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    alive = cut_lineage(vertex_ids.select("id").distinct())
-    done: list[DataFrame] = []
-    rounds = 0
-    while True:
-        has_out = e.select(F.col("src").alias("id")).distinct()
-        has_in = e.select(F.col("dst").alias("id")).distinct()
-        cyclic = alive.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
-        cyclic = cut_lineage(cyclic)
-        trimmed = alive.join(cyclic, "id", "left_anti").select("id", F.col("id").alias("component"))
-        done.append(cut_lineage(trimmed))
-        alive = cyclic
-        e = cut_lineage(e.join(alive.withColumnRenamed("id", "src"), "src", "left_semi")
-                        .join(alive.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-        if alive.isEmpty():
-            break
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"strong components did not converge in {max_rounds} rounds")
-        colour = _forward_colours(alive, e)
-        found = _backward_close(colour, e)
-        done.append(found)
-        alive = cut_lineage(alive.join(found, "id", "left_anti"))
-        kept = colour.join(found, "id", "left_anti")
-        e = cut_lineage(e.join(kept.select(F.col("id").alias("src"), F.col("colour").alias("cs")), "src")
-                        .join(kept.select(F.col("id").alias("dst"), F.col("colour").alias("cd")), "dst")
-                        .where(F.col("cs") == F.col("cd")).select("src", "dst"))
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result
+    with scratch(vertex_ids.sparkSession):
+        e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+        alive = cut_lineage(vertex_ids.select("id").distinct())
+        done: list[DataFrame] = []
+        rounds = 0
+        while True:
+            has_out = e.select(F.col("src").alias("id")).distinct()
+            has_in = e.select(F.col("dst").alias("id")).distinct()
+            cyclic = alive.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
+            cyclic = cut_lineage(cyclic)
+            trimmed = alive.join(cyclic, "id", "left_anti").select("id", F.col("id").alias("component"))
+            done.append(cut_lineage(trimmed))
+            alive = cyclic
+            e = cut_lineage(e.join(alive.withColumnRenamed("id", "src"), "src", "left_semi")
+                            .join(alive.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+            if alive.isEmpty():
+                break
+            rounds += 1
+            if max_rounds is not None and rounds > max_rounds:
+                raise RuntimeError(f"strong components did not converge in {max_rounds} rounds")
+            colour = _forward_colours(alive, e)
+            found = _backward_close(colour, e)
+            done.append(found)
+            alive = cut_lineage(alive.join(found, "id", "left_anti"))
+            kept = colour.join(found, "id", "left_anti")
+            e = cut_lineage(e.join(kept.select(F.col("id").alias("src"), F.col("colour").alias("cs")), "src")
+                            .join(kept.select(F.col("id").alias("dst"), F.col("colour").alias("cd")), "dst")
+                            .where(F.col("cs") == F.col("cd")).select("src", "dst"))
+        result = done[0]
+        for part in done[1:]:
+            result = result.unionByName(part)
+        return keep(result)

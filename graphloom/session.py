@@ -9,6 +9,8 @@ setting (a laptop or a test) gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -37,6 +39,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# The scratch folder of the algorithm run in progress (None outside a run).
+_SCRATCH: contextvars.ContextVar[str | None] = contextvars.ContextVar("graphloom_scratch", default=None)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a table in the checkpoint folder and read it back.
 
@@ -44,14 +50,53 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     their plans, a lost executor only costs the current round, and the size
     estimate Spark plans with is the real size of the written files (a
     checkpointed plan would carry its parent's estimate forward, and join
-    estimates compound over the rounds of a loop).
+    estimates compound over the rounds of a loop).  Inside :func:`scratch`
+    the table goes to the run's scratch folder and is removed with it.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/rounds/{uuid.uuid4().hex}"
+    base = _SCRATCH.get() or f"{checkpoint_dir(spark).rstrip('/')}/rounds"
+    path = f"{base}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Materialize a run's result outside its scratch folder (it outlives the run)."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/results/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession):
+    """A fresh folder for one algorithm run's per-round tables.
+
+    Every :func:`cut_lineage` inside the block writes below it; when the block
+    ends (normally or not) the folder, which this run created, is removed, so
+    iterative jobs leave only their :func:`keep` results behind.  Results the
+    block returns must therefore be kept, not read lazily from its rounds.
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/runs/{uuid.uuid4().hex}"
+    token = _SCRATCH.set(folder)
+    try:
+        yield folder
+    finally:
+        _SCRATCH.reset(token)
+        _remove_own_folder(spark, folder)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder`` (created by this run) through the Hadoop file system API."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        # Without a JVM gateway (e.g. a remote client) the folder stays, as checkpoints do.
+        pass
+
+
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     """Folder under which jobs write their result tables (default: checkpoint dir)."""
     if out_dir:
