@@ -80,7 +80,11 @@ def drop_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Of rows that repeat both the id and the text, one stays.
     """
-    index = build_index(docs, capacity).select(F.col("keep_id").alias("_id"), F.col("key").alias("_key"), F.col("text_sha256").alias("_sha"))
-    rows = docs.withColumn("_text", normalised())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_text") == F.col("_key")) & (F.sha2("_text", 256) == F.col("_sha"))
-    return rows.join(index, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    staying = (build_index(docs, capacity).withColumnRenamed("keep_id", "doc_id")
+               .select(name.alias("name"), "key", F.col("text_sha256").alias("sha")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), name.alias("name"), F.xxhash64(normalised()).alias("key"),
+                       F.sha2(normalised(), 256).alias("sha"))
+    # The id is part of the join's key, so the copies of one text go to many tasks.
+    keys = ["name", "key", "sha"]
+    return rows.join(staying, keys, "left_semi").dropDuplicates(keys).select("row.*")

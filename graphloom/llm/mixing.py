@@ -62,20 +62,9 @@ def cyclic_weights(sources, cycle=(5, 2, 1)) -> dict[str | None, float]:
     return {s: float(cycle[i % len(cycle)]) for i, s in enumerate(ordered)}
 
 
-def mix_counts(docs: DataFrame, weights=cyclic_weights, budget: float = 1.0, max_epochs: int = 3, seed: int = 17,
-               max_sources: int = 100_000) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies`` for every row of ``docs``.
-
-    ``size`` is the number of words (0 for null), ``budget`` the mix's size as a
-    share of all words, and ``copies`` how often the mix takes the document.
-    The same rows, seed and weights give the same copies.  Documents without
-    words are taken as often as their source's whole rounds.  Rows of equal id
-    and size are taken or left together.  Sources are named collections: more
-    than ``max_sources`` of them is an error, as their list is held on the driver.
-    """
-    spark = docs.sparkSession
-    sized = cut_lineage(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size"))
-                        .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size")))
+def plan_mix(sized: DataFrame, weights=cyclic_weights, budget: float = 1.0, max_epochs: int = 3,
+             max_sources: int = 100_000) -> dict:
+    """What to take of each source of ``source, size, place`` rows; see :func:`mix_counts`."""
     found = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()
     if len(found) > max_sources:
         raise ValueError(f"more than {max_sources} sources")
@@ -89,11 +78,38 @@ def mix_counts(docs: DataFrame, weights=cyclic_weights, budget: float = 1.0, max
         for r in _nearest(_with(sized, gaps, "last long, gap long"), added).collect():
             added[r["source"]].append(r["best"]["place"])
             gaps[r["source"]] = (gaps[r["source"]][0], gaps[r["source"]][1] - r["best"]["size"])
-    plan = {s.source: (s.size, s.target, int(s.target // s.size) if s.size else 0, last.get(s.source, (None,))[0], added[s.source])
+    return {s.source: (s.size, s.target, int(s.target // s.size) if s.size else 0, last.get(s.source, (None,))[0], added[s.source])
             for s in shares}
-    rows = _with(sized, plan, "source_size long, target double, rounds int, last long, added array<long>")
+
+
+def _sized(docs: DataFrame, seed: int, *keep) -> DataFrame:
+    return (docs.select(*keep, "doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size"))
+            .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size")))
+
+
+def _planned(rows: DataFrame, plan: dict) -> DataFrame:
+    """Sized rows with source_size, target and copies."""
+    rows = _with(rows, plan, "source_size long, target double, rounds int, last long, added array<long>")
     again = F.coalesce(F.col("place") <= F.col("last"), F.lit(False)) | F.array_contains("added", F.col("place"))
-    return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("rounds") + again.cast("int")).alias("copies"))
+    return rows.withColumn("copies", F.col("rounds") + again.cast("int"))
+
+
+def mix_counts(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """``doc_id, source, size, source_size, target, copies`` for every row of ``docs``.
+
+    ``size`` is the number of words (0 for null), and ``copies`` how often the
+    mix takes the document.  Options: ``weights`` maps the sources to their
+    weights, ``budget`` is the mix's size as a share of all words, ``max_epochs``
+    the most that is taken of a source, in times its size.  Sources are named
+    collections: more than ``max_sources`` of them is an error, as their list is
+    held on the driver.
+
+    The same rows, seed and weights give the same copies.  Documents without
+    words are taken as often as their source's whole rounds.  Rows of equal id
+    and size are taken or left together.
+    """
+    sized = cut_lineage(_sized(docs, seed))
+    return _planned(sized, plan_mix(sized, **options)).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def _with(rows: DataFrame, values: dict, schema: str) -> DataFrame:
@@ -137,14 +153,12 @@ def mixture_report(docs: DataFrame) -> DataFrame:
     return mix_counts(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, with the same columns.
 
-    Rows whose id is null are matched like any other id.  Options as in :func:`mix_counts`.
+    Options as in :func:`mix_counts`.  Texts stay where they are: only the short
+    plan of the sources is sent to them.
     """
-    copies = (mix_counts(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
-              .agg(F.max("copies").alias("_copies")).where(F.col("_copies") > 0))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].cast("string").eqNullSafe(F.col("_source"))
-                      & (word_count() == F.col("_size")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+    plan = plan_mix(cut_lineage(_sized(docs, seed)), **options)
+    rows = _planned(_sized(docs, seed, F.struct(*docs.columns).alias("row")), plan).where(F.col("copies") > 0)
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

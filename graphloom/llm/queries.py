@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.llm import bpe_codec, exact_dedup, language_id, mixing, quality_rules, token_counts
+from graphloom.llm import bpe_codec, exact_dedup, html_text, language_id, mixing, near_dedup, quality_rules, token_counts
 
 
 def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -32,6 +32,16 @@ def document_copies(spark: SparkSession, store: str) -> DataFrame:
     return exact_dedup.find_copies(_table(spark, store, "documents"))
 
 
+def document_near_copies(spark: SparkSession, store: str) -> DataFrame:
+    """Group the documents into components of near duplicates."""
+    return near_dedup.near_duplicates(_table(spark, store, "documents"))
+
+
+def page_texts(spark: SparkSession, store: str) -> DataFrame:
+    """Render the visible text of every web page."""
+    return html_text.extract_text(_table(spark, store, "pages"))
+
+
 def document_tokens(spark: SparkSession, store: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the byte-level BPE tokens of every document."""
     return token_counts.count_tokens(_table(spark, store, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
