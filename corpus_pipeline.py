@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.bpe_codec import decode_ids, encode_texts
+from graphloom.llm.bpe_codec import round_trip
 from graphloom.llm.exact_dedup import drop_copies
 from graphloom.llm.language_id import UNDETERMINED, fit_language_model, held_out, identify_language
 from graphloom.llm.mixing import mix_documents
@@ -46,9 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), path).drop("text")
-    return decode_ids(encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")), path)
+    done = round_trip(docs.select("doc_id", "lang", "source", "text"), tokenizer_file("word_bpe_49k.json"))
+    return done.drop("text").withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -26,7 +26,9 @@ from graphloom.llm.bpe import Merges, byte_characters
 from graphloom.llm.token_counts import OTHER_BLOCKS
 
 WORD_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_REMEMBERED = 250_000
+_REMEMBERED = 120_000
+#: Texts whose results are handed back together, so that a batch's results never lie in memory at once.
+_AT_ONCE = 256
 
 
 class Codec(dict):
@@ -108,8 +110,24 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     return encoded.withColumn(text, decode(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with both the ids of each text and what they decode to, from one pass through Python."""
+    tokenizer_json = _read(tokenizer_file)
+
+    @F.pandas_udf(f"{ids} binary, {decoded} string")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(tokenizer_json)
+        for texts in batches:
+            for start in range(0, len(texts), _AT_ONCE):
+                encoded = [codec.encode(t) for t in texts.iloc[start:start + _AT_ONCE]]
+                yield pd.DataFrame({ids: encoded, decoded: [codec.decode(e) for e in encoded]})
+
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    return docs.select(*kept, convert(F.col(text)).alias("_both")).select(*kept, "_both.*")
+
+
 def codec_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every text after encoding and decoding it."""
-    done = decode_ids(encode_texts(docs.select("doc_id", "text"), tokenizer_file), tokenizer_file)
-    return done.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip(docs.select("doc_id", "text"), tokenizer_file).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
