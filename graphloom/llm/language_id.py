@@ -32,14 +32,16 @@ _REMEMBERED = 200_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in code point order, and a row of log frequencies for each known word and n-gram."""
+    """Languages in code point order, and for each known word and n-gram the place of its row of log frequencies."""
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_rows: np.ndarray
+    grams: dict[str, int]
+    gram_rows: np.ndarray
 
 
-def fit_language_model(labelled: DataFrame, sample_per_language: int = 5000, max_words: int = 20_000,
+def fit_language_model(labelled: DataFrame, sample_per_language: int = 2000, max_words: int = 20_000,
                        max_grams: int = 6_000) -> LanguageModel:
     """Fit on ``text, lang`` rows; rows with a null in either are left out.
 
@@ -52,7 +54,7 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = 5000, max
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), {}, {})
+        return LanguageModel((), {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
     share = F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(min(1.0, sample_per_language / sizes[k])))])
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item"))
@@ -63,8 +65,8 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = 5000, max
     for pair in (ORDERS[2:4], ORDERS[4:] * 2):
         grams = grams.unionAll(words.select("lang", "n", F.explode(F.array_union(*[_grams(padded, k) for k in pair])).alias("item")))
     grams = grams.groupBy("lang", "item").agg(F.sum("n").alias("n"))
-    return LanguageModel(languages, _log_frequencies(words, languages, max_words, F.lit(0)),
-                         _log_frequencies(grams, languages, max_grams, F.length("item")))
+    return LanguageModel(languages, *_log_frequencies(words, languages, max_words, F.lit(0)),
+                         *_log_frequencies(grams, languages, max_grams, F.length("item")))
 
 
 def _grams(padded, k: int):
@@ -73,7 +75,7 @@ def _grams(padded, k: int):
     return F.array_distinct(F.transform(starts, lambda i: F.substring(padded, i, F.lit(k))))
 
 
-def _log_frequencies(counts: DataFrame, languages: tuple[str, ...], most: int, order) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: DataFrame, languages: tuple[str, ...], most: int, order) -> tuple[dict[str, int], np.ndarray]:
     """The ``most`` frequent items of each language and order, with their log frequency in every language."""
     counts = counts.withColumn("k", order)
     group = Window.partitionBy("lang", "k")
@@ -89,7 +91,7 @@ def _log_frequencies(counts: DataFrame, languages: tuple[str, ...], most: int, o
         if item not in rows:
             rows[item] = least[k].astype(np.float32)
         rows[item][column[lang]] = math.log(n / total)
-    return rows
+    return {item: i for i, item in enumerate(rows)}, np.array(list(rows.values()), np.float32).reshape(len(rows), len(languages))
 
 
 class _Scorer(dict):
@@ -110,12 +112,12 @@ class _Scorer(dict):
     def _row(self, word: str):
         known = self.model.words.get(word)
         if known is not None:
-            return known
+            return self.model.word_rows[known]
         padded, grams = f"_{word}_", self.model.grams
         for k in ORDERS:
             found = [grams[g] for i in range(len(padded) - k + 1) if (g := padded[i:i + k]) in grams]
             if found:
-                return np.mean(found, axis=0)
+                return np.add.reduce(self.model.gram_rows[found]) / len(found)
         return 0.0
 
     def predict(self, text: str | None) -> tuple[str, float]:

@@ -25,7 +25,7 @@ from graphloom.llm.words import text_or_empty
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters outside these blocks may belong to a class that libraries with other Unicode versions see differently.
 OTHER_BLOCKS = re.compile("[^\x00-՗‐-⁞₠-₿　-ヿ一-鿯가-힣\U0001f300-\U0001f6d0]")
-_REMEMBERED = 300_000
+_REMEMBERED = 150_000
 
 
 def proved_tokens(merges: Merges) -> set[str]:
