@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.hashing import scrambled
 from graphloom.operators.components import star_forest
 from graphloom.session import cut_lineage, keep, scratch
 
@@ -54,12 +55,6 @@ class _WordHashes(dict):
         return h
 
 
-def _scrambled(x: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit values that spreads every bit."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(29))) * np.uint64(0xA0761D6478BD642F)
-
-
 def shingles(text: str | None, hashes: dict) -> np.ndarray:
     """Hashes of the distinct shingles of a text, ascending; fewer words than a shingle has make one shingle."""
     words = text.encode().lower().split() if text else []
@@ -71,7 +66,7 @@ def shingles(text: str | None, hashes: dict) -> np.ndarray:
     size = min(len(h), SHINGLE_WORDS)
     total = np.full(len(h) - size + 1, size, np.uint64)
     for place in range(size):
-        total = _scrambled(total + h[place:len(h) - size + 1 + place] * _PLACES[place])
+        total = scrambled(total + h[place:len(h) - size + 1 + place] * _PLACES[place])
     return np.unique(total)
 
 
@@ -80,7 +75,7 @@ def half_keys(found: np.ndarray) -> np.ndarray:
     least = np.array([(found * factor).min() for factor in _FACTORS], np.uint64).reshape(HALVES, HALF_SIZE)
     total = np.arange(HALVES, dtype=np.uint64)
     for column in least.T:
-        total = _scrambled(total + column)
+        total = scrambled(total + column)
     return total.view(np.int64)
 
 

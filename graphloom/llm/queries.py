@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.llm import bpe_codec, exact_dedup, html_text, language_id, mixing, near_dedup, quality_rules, token_counts
+from graphloom.llm import bpe_codec, exact_dedup, html_text, language_id, mixing, near_dedup, quality_rules, repeated_spans, token_counts
 
 
 def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -37,6 +37,11 @@ def document_near_copies(spark: SparkSession, store: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, store, "documents"))
 
 
+def document_repeats(spark: SparkSession, store: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one, or an earlier place, has too."""
+    return repeated_spans.remove_repeats(_table(spark, store, "documents"))
+
+
 def page_texts(spark: SparkSession, store: str) -> DataFrame:
     """Render the visible text of every web page."""
     return html_text.extract_text(_table(spark, store, "pages"))
