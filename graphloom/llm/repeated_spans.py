@@ -32,13 +32,22 @@ from graphloom.session import cut_lineage
 SPAN = 100
 ANCHOR = 50
 #: Windows hashed at once; longer texts are taken in blocks, so memory doesn't grow with them.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _BYTES = scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _widened(h: np.ndarray, by: int) -> np.ndarray:
-    """Hashes of strings longer by ``by`` bytes, from those of two overlapping or adjoining shorter ones."""
-    return scrambled(h[:-by] * np.uint64(0x9FB21C651E98DF25) + h[by:])
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[1], np.full(_BLOCK + SPAN, base)]).astype(np.uint64))
+
+
+#: Powers of an odd number and of its inverse, by which strings at different places hash alike.
+_BASE = 0x9FB21C651E98DF25
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
+def _hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each string of ``width`` bytes, from running sums of the bytes' values times powers."""
+    return scrambled((sums[width:] - sums[:-width]) * _DOWN[:len(sums) - width])
 
 
 def _sliding(values: np.ndarray, pick, width: int) -> np.ndarray:
@@ -53,11 +62,9 @@ def _sliding(values: np.ndarray, pick, width: int) -> np.ndarray:
 
 def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor and the hash of each window of ``SPAN`` bytes, and the hash of each ``ANCHOR``-byte string."""
-    h = _BYTES[data]
-    for width in (1, 2, 4, 8, 16):
-        h = _widened(h, width)
-    strings = _widened(h, ANCHOR - 32)
-    return _sliding(strings, np.minimum, SPAN - ANCHOR + 1), _widened(strings, SPAN - ANCHOR), strings
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _UP[:len(data)])])
+    strings = _hashes(sums, ANCHOR)
+    return _sliding(strings, np.minimum, SPAN - ANCHOR + 1), _hashes(sums, SPAN), strings
 
 
 def _twice(anchors: np.ndarray, strings: np.ndarray) -> np.ndarray:
@@ -93,14 +100,17 @@ def _windows(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = []
             for start, size in zip((runs >> 7).tolist(), (runs & 127).tolist()):
                 found.append((start, size, data[start:start + size + SPAN - 1]))
-            # Joined pieces are hashed together; windows across a joint are left out.
-            joined = np.concatenate([piece for _, _, piece in found])
-            anchors, spans, _ = window_hashes(joined)
-            first = np.cumsum([0, *(len(piece) for _, _, piece in found[:-1])])
-            places = np.concatenate([np.arange(f, f + size) for f, (_, size, _) in zip(first, found)])
-            starts = np.concatenate([np.arange(start, start + size) for start, size, _ in found])
-            yield pd.DataFrame({"anchor": anchors[places].view(np.int64), "content": spans[places].view(np.int64),
-                                "doc_id": doc_id, "run": starts * 128 + 1})
+            # Pieces are hashed together, up to a block of bytes at a time; windows across a joint are left out.
+            while found:
+                sizes = np.cumsum([len(piece) for _, _, piece in found])
+                n = max(1, int(np.searchsorted(sizes, _BLOCK, "right")))
+                taken, found = found[:n], found[n:]
+                anchors, spans, _ = window_hashes(np.concatenate([piece for _, _, piece in taken]))
+                firsts = [0, *sizes[:n - 1].tolist()]
+                places = np.concatenate([np.arange(f, f + size) for f, (_, size, _) in zip(firsts, taken)])
+                starts = np.concatenate([np.arange(start, start + size) for start, size, _ in taken])
+                yield pd.DataFrame({"anchor": anchors[places].view(np.int64), "content": spans[places].view(np.int64),
+                                    "doc_id": doc_id, "run": starts * 128 + 1})
 
 
 def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -131,10 +141,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     runs = cut_lineage(runs.where(F.col("repeat") | F.col("open")).select("doc_id", "run", "repeat"))
 
     unsure = runs.where(~F.col("repeat")).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    windows = cut_lineage(docs.select("doc_id", "text").join(unsure, "doc_id").mapInPandas(_windows, schema))
-    earliest = (windows.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where(F.col("first") < F.col("last")).select("anchor", "content", "first"))
-    single = windows.join(earliest, ["anchor", "content"]).where(place > F.col("first")).select("doc_id", "run")
+    single = (docs.select("doc_id", "text").join(unsure, "doc_id").mapInPandas(_windows, schema)
+              .withColumn("repeat", place > F.min(place).over(same)).where("repeat").select("doc_id", "run"))
     return runs.where("repeat").select("doc_id", "run").unionByName(single)
 
 
