@@ -37,7 +37,9 @@ _BYTES = scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A
 
 
 def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(_BLOCK + SPAN, base)]).astype(np.uint64))
+    factors = np.full(_BLOCK + SPAN, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 #: Powers of an odd number and of its inverse, by which strings at different places hash alike.
