@@ -40,7 +40,8 @@ def decrypt(cipher_text: Column, key: Column, mode: str = "GCM") -> Column:
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
     raw = F.try_to_binary(cipher_text, F.lit("base64"))
     plain = F.try_aes_decrypt(raw, key, F.lit(mode), F.lit(padding))
-    return F.when(plain.isNotNull(), F.decode(plain, "UTF-8"))
+    # A wrong key can leave valid padding around bytes that are no text.
+    return F.try_validate_utf8(plain.cast("string"))
 
 
 def encrypt_columns(df, columns: list[str], passphrase: Column | str, salt: Column | str,

@@ -19,7 +19,10 @@ RESULT_FIELD = "result"
 
 
 def result_entry(value: Column, value_type: str = "number", field: str = RESULT_FIELD) -> Column:
-    """``{field: {type, value}}`` holding ``value`` as decimal text."""
+    """``{field: {type, value}}`` holding ``value`` as text.
+
+    Large doubles must come as decimals, or they are written with an exponent.
+    """
     return F.create_map(F.lit(field), F.struct(F.lit(value_type).alias("type"),
                                                value.cast("string").alias("value")))
 

@@ -27,6 +27,7 @@ JOBS = {
     "landmark_distances": host_graph.landmark_distances,
     "hub_landmark_distances": host_graph.hub_landmark_distances,
     "build_graph": host_graph.build_graph,
+    "add_vertices": host_graph.add_vertices,
     "degree_table": host_graph.degree_table,
     "sink_vertices": host_graph.sink_vertices,
     "edge_weights": host_graph.edge_weights,

@@ -66,15 +66,11 @@ class Graph:
 def add_vertices(graph: Graph, new_vertices: DataFrame) -> Graph:
     """The graph with ``new_vertices`` (``id`` plus attributes) added.
 
-    A new row replaces an existing row of the same id (the new row wins; among
-    several new rows of one id the one with the highest attribute values, a
-    deterministic choice); edges are kept as they are.
+    A new row replaces the existing rows of its id as a whole, with nulls in the
+    columns it lacks; ``new_vertices`` has one row an id.  Edges stay as they are.
     """
-    attrs = [c for c in graph.vertices.columns if c != "id"]
-    tagged = (graph.vertices.withColumn("_new", F.lit(0))
-              .unionByName(new_vertices.select("id", *attrs).withColumn("_new", F.lit(1))))
-    best = tagged.groupBy("id").agg(F.max(F.struct("_new", *attrs)).alias("_row"))
-    return Graph(best.select("id", *[F.col(f"_row.{a}").alias(a) for a in attrs]), graph.edges)
+    old = graph.vertices.join(new_vertices.select("id"), "id", "left_anti")
+    return Graph(old.unionByName(new_vertices, allowMissingColumns=True).select(graph.vertices.columns), graph.edges)
 
 
 def degrees(graph: Graph) -> DataFrame:

@@ -157,7 +157,8 @@ def hub_landmark_distances(spark: SparkSession, store: str, hubs: int = 10) -> D
     hubs = params.count("hubs", hubs)
     g = _graph(spark, store)
     in_deg = g.edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    top = in_deg.orderBy(F.desc("n"), F.asc("id")).limit(hubs).select(F.col("id").alias("key"), "id")
+    linked = g.vertex_ids().join(in_deg, "id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    top = linked.orderBy(F.desc("n"), F.asc("id")).limit(hubs).select(F.col("id").alias("key"), "id")
     return _to_landmarks(g, top)
 
 
@@ -171,6 +172,21 @@ def build_graph(spark: SparkSession, store: str) -> DataFrame:
     return G.complete_vertices(vertices, edges).select("id", "vertex_name", "added")
 
 
+def add_vertices(spark: SparkSession, store: str) -> DataFrame:
+    """Vertex rows of the graph rebuilt with the latest row of each id in the change feed.
+
+    A new vertex replaces an old row as a whole; endpoints without a row are added with nulls.
+    """
+    old = read_table(spark, store, VERTICES).withColumnRenamed("vertex_id", "id")
+    edges = read_table(spark, store, EDGES, ["fromv", "tov"]).select(F.col("fromv").alias("src"), F.col("tov").alias("dst"))
+    new = (read_table(spark, store, "vertex_upserts").groupBy(F.col("vertex_id").alias("id"))
+           .agg(F.max_by(F.struct("vertex_name", "vertex_kind"), F.struct("changed_at", "change_id")).alias("row"))
+           .select("id", "row.*"))
+    grown = G.add_vertices(G.Graph(old, edges), new)
+    return (G.complete_vertices(grown.vertices, edges).withColumnRenamed("id", "vertex_id")
+            .select("vertex_id", "vertex_name", "vertex_kind", "category_id", "first_seen", "comp"))
+
+
 def degree_table(spark: SparkSession, store: str) -> DataFrame:
     """Out- and in-degree of every host (each edge row counts)."""
     return G.degrees(_graph(spark, store))
@@ -275,9 +291,9 @@ def preview_vertices(spark: SparkSession, store: str, n: int = 100) -> DataFrame
                       "vertex_id", "vertex_name", "vertex_kind")
 
 
-def lookup_vertex(spark: SparkSession, store: str, vertex_id: int = DEFAULT_DESTINATION) -> DataFrame:
-    """The one vertex row of ``vertex_id``; fails when there is none."""
-    vertex_id = params.int64("vertex_id", vertex_id)
+def lookup_vertex(spark: SparkSession, store: str, id: int = DEFAULT_DESTINATION) -> DataFrame:
+    """The one vertex row of ``id``; fails when there is none."""
+    vertex_id = params.int64("id", id)
     row = read_table(spark, store, VERTICES).where(F.col("vertex_id") == F.lit(vertex_id))
     if row.isEmpty():
         raise LookupError(f"vertex {vertex_id} has no row")
@@ -327,7 +343,7 @@ def keyed_pagerank_write_back(spark: SparkSession, store: str, tol: float = 1e-4
     g = _graph(spark, store)
     ranks = pagerank(g.vertex_ids(), g.edge_pairs(), tol=tol).withColumnRenamed("id", "vertex_id")
     return _write_vertices(spark, store, ranks, "graph_vertices_pagerank",
-                           lambda comp: with_result(comp, PAGERANK_KEY, result_entry(F.col("rank"))), out_dir)
+                           lambda comp: with_result(comp, PAGERANK_KEY, result_entry(F.col("rank").cast("decimal(38,12)"))), out_dir)
 
 
 def keyed_components_write_back(spark: SparkSession, store: str, out_dir: str | None = None) -> DataFrame:
@@ -360,7 +376,7 @@ def all_results_write_back(spark: SparkSession, store: str, tol: float = 1e-4,
                .withColumnRenamed("id", "vertex_id"))
 
     def update(comp):
-        comp = with_result(comp, PAGERANK_KEY, result_entry(F.col("rank")))
+        comp = with_result(comp, PAGERANK_KEY, result_entry(F.col("rank").cast("decimal(38,12)")))
         comp = with_result(comp, COMPONENTS_KEY, result_entry(F.col("component")))
         return with_result(comp, TRIANGLES_KEY, result_entry(F.col("triangles")))
 

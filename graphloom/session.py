@@ -34,7 +34,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "checkpoint folder on a cluster"
             )
         configured = tempfile.mkdtemp(prefix="graphloom-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -5,23 +5,22 @@ from __future__ import annotations
 import random
 from collections import defaultdict, deque
 
-# Follower graph: 8 directed edges over ids 1..7 (5 never appears).
-FOLLOWERS = [(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)]
-# Expected values per id: PageRank at tol 1e-4, its fixed point, personalized rank from 6
-# at its fixed point, weak and strong component, triangles and hops to vertex 6.
-FOLLOWER_EXPECTED = {
-    1: (1.458881, 1.459459, 0.0, 1, 1, 0, None),
-    2: (1.390049, 1.390541, 0.0, 1, 1, 0, None),
-    3: (0.999344, 1.000000, 0.298246, 3, 3, 1, 2),
-    4: (0.150000, 0.150000, 0.0, 1, 4, 0, None),
-    6: (0.701360, 0.701754, 0.314558, 3, 3, 1, 0),
-    7: (1.297318, 1.298246, 0.387196, 3, 3, 1, 1),
+# A circle of three (21, 22, 23) with a way in from 24, and a circle of two.
+CIRCLES = [(21, 22), (22, 23), (23, 21), (24, 21), (31, 32), (32, 31)]
+# Expected values per id: PageRank at tol 1e-4, its fixed point, personalized rank from 22
+# at its fixed point, weak and strong component, triangles and hops to vertex 22.
+# The fixed point solves a = 0.2775 + 0.85 c, b = 0.15 + 0.85 a, c = 0.15 + 0.85 b.
+CIRCLES_EXPECTED = {
+    21: (1.329905, 1.330418, 0.280855, 21, 21, 1, 1),
+    22: (1.280335, 1.280855, 0.388727, 21, 21, 1, 0),
+    23: (1.238124, 1.238727, 0.330418, 21, 21, 1, 2),
+    24: (0.150000, 0.150000, 0.000000, 21, 24, 0, 2),
+    31: (0.999433, 1.000000, 0.000000, 31, 31, 0, None),
+    32: (0.999433, 1.000000, 0.000000, 31, 31, 0, None),
 }
-# Property graph: 2 (prof), 3 (student), 5 (prof), 7 (postdoc); 7 is a sink.
-PROPERTY_VERTICES = [(2, "rxin", "prof"), (3, "jgonzal", "student"), (5, "franklin", "prof"),
-                     (7, "istoica", "postdoc")]
-PROPERTY_EDGES = [(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"), (5, 7, "pi")]
-PROPERTY_RANKS = {2: 0.15, 5: 0.2775, 3: 0.2679375, 7: 0.495684375}
+# One-way roads; 18 is a sink, and ranks follow by hand from 12 on.
+ROADS = [(12, 14), (12, 15), (14, 15), (15, 18)]
+ROAD_RANKS = {12: 0.15, 14: 0.21375, 15: 0.3954375, 18: 0.486121875}
 
 
 def random_graph(seed: int, n: int, m: int, hub: int | None = None) -> list[tuple[int, int]]:

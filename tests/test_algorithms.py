@@ -24,37 +24,37 @@ def _as_dict(df, value):
     return {r["id"]: r[value] for r in df.collect()}
 
 
-def test_follower_pagerank(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
+def test_circles_pagerank(spark):
+    v, e = _frames(spark, T.CIRCLES)
     got = _as_dict(pagerank(v, e, tol=1e-4), "rank")
-    for vid, exp in T.FOLLOWER_EXPECTED.items():
+    for vid, exp in T.CIRCLES_EXPECTED.items():
         assert got[vid] == pytest.approx(exp[0], abs=1e-6)
 
 
-def test_follower_fixed_point(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
+def test_circles_fixed_point(spark):
+    v, e = _frames(spark, T.CIRCLES)
     got = _as_dict(fixed_point_pagerank(v, e, rel_error=1e-6), "rank")
-    for vid, exp in T.FOLLOWER_EXPECTED.items():
+    for vid, exp in T.CIRCLES_EXPECTED.items():
         assert got[vid] == pytest.approx(exp[1], abs=1e-6)
 
 
-def test_follower_personalized_from_6(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
-    got = _as_dict(personalized_pagerank(v, e, seed=6, tol=1e-10), "rank")
-    for vid, exp in T.FOLLOWER_EXPECTED.items():
+def test_circles_personalized_from_22(spark):
+    v, e = _frames(spark, T.CIRCLES)
+    got = _as_dict(personalized_pagerank(v, e, seed=22, tol=1e-10), "rank")
+    for vid, exp in T.CIRCLES_EXPECTED.items():
         assert got[vid] == pytest.approx(exp[2], abs=1e-6)
     assert sum(got.values()) == pytest.approx(1.0)
 
 
-def test_property_graph_ranks_are_not_normalized(spark):
-    edges = [(a, b) for a, b, _ in T.PROPERTY_EDGES]
+def test_road_ranks_are_not_normalized(spark):
+    edges = T.ROADS
     v, e = _frames(spark, edges)
     got = _as_dict(pagerank(v, e, tol=1e-4), "rank")
-    assert got == pytest.approx(T.PROPERTY_RANKS, abs=1e-12)
+    assert got == pytest.approx(T.ROAD_RANKS, abs=1e-12)
 
 
 def test_isolated_vertices_keep_reset(spark):
-    v, e = _frames(spark, T.FOLLOWERS, extra=(5, 8))
+    v, e = _frames(spark, T.CIRCLES, extra=(5, 8))
     got = _as_dict(pagerank(v, e), "rank")
     assert got[5] == 0.15 and got[8] == 0.15
 
@@ -90,7 +90,7 @@ def test_personalized_matches_model(spark):
 
 
 def test_normalized_ranks_sum_to_vertex_count(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
+    v, e = _frames(spark, T.CIRCLES)
     got = _as_dict(normalize_to_count(pagerank(v, e)), "rank")
     assert sum(got.values()) == pytest.approx(len(got))
 
@@ -105,11 +105,11 @@ def test_legacy_personalized_matches_model(spark):
     assert got[seed] >= 0.15
 
 
-def test_follower_components(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
+def test_circles_components(spark):
+    v, e = _frames(spark, T.CIRCLES)
     weak = _as_dict(weak_components(v, e), "component")
     strong = _as_dict(strong_components(v, e), "component")
-    for vid, exp in T.FOLLOWER_EXPECTED.items():
+    for vid, exp in T.CIRCLES_EXPECTED.items():
         assert weak[vid] == exp[3]
         assert strong[vid] == exp[4]
 
@@ -143,29 +143,29 @@ def test_empty_graph(spark):
 
 
 def test_triangles(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
+    v, e = _frames(spark, T.CIRCLES)
     got = _as_dict(triangle_counts(v, e), "triangles")
-    assert {k: got[k] for k in T.FOLLOWER_EXPECTED} == {k: x[5] for k, x in T.FOLLOWER_EXPECTED.items()}
+    assert {k: got[k] for k in T.CIRCLES_EXPECTED} == {k: x[5] for k, x in T.CIRCLES_EXPECTED.items()}
     edges = T.random_graph(5, 30, 200, hub=0)
     v, e = _frames(spark, edges)
     assert _as_dict(triangle_counts(v, e), "triangles") == T.model_triangles(T.vertices_of(edges), edges)
 
 
 def test_hops_to_a_landmark(spark):
-    v, e = _frames(spark, T.FOLLOWERS)
-    src = spark.createDataFrame([(6, 6)], "key long, id long")
+    v, e = _frames(spark, T.CIRCLES)
+    src = spark.createDataFrame([(22, 22)], "key long, id long")
     got = _as_dict(hop_distances(reversed_edges(e), src), "hops")
-    expected = {k: x[6] for k, x in T.FOLLOWER_EXPECTED.items() if x[6] is not None}
+    expected = {k: x[6] for k, x in T.CIRCLES_EXPECTED.items() if x[6] is not None}
     assert got == expected
 
 
 def test_hops_with_targets_stop_early(spark):
-    edges = [(a, b) for a, b, _ in T.PROPERTY_EDGES]
+    edges = T.ROADS
     e = spark.createDataFrame(edges, "src long, dst long")
-    src = spark.createDataFrame([(1, 2), (2, 7)], "key long, id long")
-    tgt = spark.createDataFrame([(1, 7), (2, 2)], "key long, id long")
+    src = spark.createDataFrame([(1, 12), (2, 18)], "key long, id long")
+    tgt = spark.createDataFrame([(1, 18), (2, 12)], "key long, id long")
     got = {(r["key"], r["id"]): r["hops"] for r in hop_distances(e, src, targets=tgt).collect()}
-    assert got == {(1, 7): 2}
+    assert got == {(1, 18): 2}
 
 
 def test_hops_match_model(spark):
