@@ -12,15 +12,6 @@ from pyspark.sql import SparkSession
 from graphloom.jobs import JOBS
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="graphloom", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
@@ -32,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     params = {}
     for item in args.param:
         name, _, value = item.partition("=")
-        params[name] = _value(value)
+        params[name] = value  # jobs read numbers from text themselves
     spark = (SparkSession.builder.appName(f"graphloom {args.job}")
              .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = JOBS[args.job](spark, args.store, **params)

@@ -1,8 +1,8 @@
 """A co-partitioned, salted adjacency table shared by the iterative algorithms.
 
 The edge rows are grouped once into ``(src, dst, multiplicity)``, weighted by
-``multiplicity / out-degree(src)``, hash-partitioned on ``(src, salt)`` and
-persisted.  Iterations then move only their frontier: a frontier row is
+``multiplicity / out-degree(src)``, hash-partitioned and sorted on
+``(src, salt)`` and persisted.  Iterations then move only their frontier: a frontier row is
 shuffled to the partitioning of the table (see :func:`expand`) and joined
 there, so the edges are never shuffled or sorted again.
 
@@ -33,21 +33,24 @@ MIN_SALT_CHUNK = 1024
 
 @dataclass
 class Adjacency:
-    """``edges``: ``src, salt, dst, w, dst_salts, dst_deg``; ``salts``: ``id, salts, deg``."""
+    """``edges``: ``src, salt, dst, w, dst_salts, dst_deg``; ``salts``: ``id, salts, deg``, read from the persisted ``degrees``."""
 
     edges: DataFrame
     salts: DataFrame
     partitions: int
+    degrees: DataFrame
 
     def release(self) -> None:
         self.edges.unpersist()
+        self.degrees.unpersist()
 
 
 def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacency:
     """Group, weight, salt, partition and persist ``src, dst`` edge rows."""
     spark = edges.sparkSession
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    out_deg = pairs.groupBy("src").agg(F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout"))
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
+    out_deg = (pairs.groupBy("src").agg(F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     total = out_deg.agg(F.sum("fanout")).first()[0] or 0
     n_parts = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1),
                   max(1, math.ceil(total / EDGES_PER_PARTITION)))
@@ -66,9 +69,11 @@ def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacenc
                      F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"),
                      F.coalesce("dst_deg", F.lit(0)).cast("long").alias("dst_deg"))
              .repartition(n_parts, "src", "salt")
+             .sortWithinPartitions("src", "salt")
              .persist(StorageLevel.MEMORY_AND_DISK))
     table.count()
-    return Adjacency(table, salts.select("id", "salts", F.col("deg").cast("long").alias("deg")), n_parts)
+    pairs.unpersist()
+    return Adjacency(table, salts.select("id", "salts", F.col("deg").cast("long").alias("deg")), n_parts, out_deg)
 
 
 def with_salts(adj: Adjacency, rows: DataFrame) -> DataFrame:
@@ -82,15 +87,15 @@ def expand(adj: Adjacency, frontier: DataFrame, carry: list[str]) -> DataFrame:
     """Join frontier rows (``id``, ``salts`` and ``carry`` columns) to their out-edges.
 
     Returns ``carry`` columns plus ``dst``, ``w``, ``dst_salts`` and ``dst_deg`` per edge.
-    The frontier is the build side of a shuffled hash join, shuffled to the
-    table's partitioning; adaptive execution may still broadcast it when it
-    measures small.
+    The frontier is shuffled and sorted to the table's layout and merged with
+    it.  Both sides of a merge join can spill, so a frontier of every vertex
+    needs no more memory than a small one.
     """
     exploded = (frontier.where(F.col("salts") > 0)
                 .select(*carry, "id", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
                 .repartition(adj.partitions, "id", "salt"))
     edges = adj.edges
-    joined = exploded.hint("shuffle_hash").join(
+    joined = exploded.hint("merge").join(
         edges, (exploded["id"] == edges["src"]) & (exploded["salt"] == edges["salt"]))
     return joined.select(*[exploded[c] for c in carry], edges["dst"], edges["w"], edges["dst_salts"],
                          edges["dst_deg"])

@@ -38,9 +38,8 @@ RESET_PROB = 0.15
 def _step(front: DataFrame, adj: Adjacency, damping: float) -> DataFrame:
     """One round: frontier deltas along weighted edges, summed per receiver.
 
-    The frontier is the build side of a shuffled hash join against the
-    co-partitioned edges, so the (larger) edge table is neither shuffled nor
-    sorted; adaptive execution may still broadcast a frontier measured small.
+    The frontier is merged with the co-partitioned, sorted edges, so the
+    (larger) edge table is neither shuffled nor sorted again.
     """
     sent = expand(adj, front, ["run", "tol", "delta"])
     return (sent.groupBy("run", "tol", F.col("dst").alias("id"), F.col("dst_salts").alias("salts"))
@@ -238,11 +237,11 @@ def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: flo
     """Unnormalized PageRank at its fixed point, each rank within ``rel_error`` relative.
 
     The exact ranks solve ``r = reset_prob + (1 - reset_prob) * P^T r``.  Every
-    delta is sent (tolerance 0) until the total delta mass of a round, ``S``,
-    bounds the remaining error: the map is a contraction with factor
-    ``d = 1 - reset_prob`` in the 1-norm, so all later rounds add at most
-    ``S * d / (1 - d)`` to any single rank, and every rank is at least
-    ``reset_prob``.  The bound is checked on the data each round.
+    delta is sent (tolerance 0) until none of a round exceeds
+    ``rel_error * reset_prob``.  A rank is what the later rounds make of a delta
+    of ``reset_prob`` at every vertex, so deltas of at most ``rel_error`` times
+    that add at most ``rel_error`` times the exact rank to any vertex.  The
+    bound doesn't depend on the number of vertices.
     """
     adj = build_adjacency(edges)
     damping = 1.0 - reset_prob
@@ -257,8 +256,8 @@ def fixed_point_pagerank(vertex_ids: DataFrame, edges: DataFrame, rel_error: flo
             acc = None
             rounds = 0
             while True:
-                mass = state.where(F.col("salts") > 0).agg(F.sum("delta")).first()[0] or 0.0
-                if mass * damping / (1.0 - damping) <= budget:
+                largest = state.where(F.col("salts") > 0).agg(F.max("delta")).first()[0] or 0.0
+                if largest <= budget:
                     break
                 rounds += 1
                 if max_rounds is not None and rounds > max_rounds:

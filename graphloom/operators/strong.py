@@ -5,15 +5,20 @@ reach each other.  Then, repeatedly on what is left:
 
 1. *Trim*: a vertex with no remaining in-edge or no remaining out-edge lies on
    no cycle, so it is its own component.
-2. *Colour forward*: every vertex takes the lowest id that reaches it
-   (minimum-label propagation along the edges, frontier only).
-3. *Close backward*: a vertex whose colour is its own id is the lowest vertex
-   of its component; walking the edges backward from it, inside its colour,
-   collects exactly its component.
+2. *Colour forward*: of the vertices that reach it, every vertex takes the one
+   that comes first by ``(hash, id)`` as its colour (label propagation along the
+   edges, frontier only).
+3. *Close backward*: a vertex whose colour is its own id is the root of its
+   component; walking the edges backward from it, inside its colour, collects
+   exactly its component.
 4. The found components leave the graph, as do edges between colours (no
    component spans two colours).
 
-The label of a component is the lowest id in it.  Every step is joins and
+The hash order matters on long chains: by id alone, a chain of ascending ids has
+one colour and loses only a few vertices a pass; by hash it falls into pieces,
+and the number of passes grows with the logarithm of its length.
+
+The label of a component is the lowest id in it, found once at the end.  Every step is joins and
 aggregations on DataFrames, checkpointed per round.
 """
 
@@ -28,14 +33,15 @@ from graphloom.session import cut_lineage, keep, scratch
 
 
 def _forward_colours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, colour``: the lowest id among the vertices that reach each vertex.
+    """``id, colour``: the first by ``(hash, id)`` of the vertices that reach each vertex.
 
     Minimum-label propagation along the edges; only vertices whose colour
-    dropped in the last round send, through the co-partitioned adjacency.
+    changed in the last round send, through the co-partitioned adjacency.
     """
     adj = build_adjacency(edges)
     try:
-        colour = cut_lineage(with_salts(adj, vertices.select("id")).select("id", F.col("id").alias("colour"), "salts"))
+        colour = cut_lineage(with_salts(adj, vertices.select("id"))
+                             .select("id", F.struct(F.xxhash64("id").alias("hash"), "id").alias("colour"), "salts"))
         frontier = colour
         while True:
             offers = (expand(adj, frontier.withColumnRenamed("colour", "key"), ["key"])
@@ -45,7 +51,7 @@ def _forward_colours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                                  .where(F.col("offer") < F.col("colour"))
                                  .select("id", F.col("offer").alias("colour"), "salts"))
             if better.isEmpty():
-                return colour.select("id", "colour")
+                return colour.select("id", F.col("colour.id").alias("colour"))
             colour = cut_lineage(colour.join(better.select("id", F.col("colour").alias("better")), "id", "left")
                                  .select("id", F.coalesce("better", "colour").alias("colour"), "salts"))
             frontier = better
@@ -102,4 +108,5 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int |
         result = done[0]
         for part in done[1:]:
             result = result.unionByName(part)
-        return keep(result)
+        lowest = result.groupBy("component").agg(F.min("id").alias("lowest"))
+        return keep(result.join(lowest, "component").select("id", F.col("lowest").alias("component")))

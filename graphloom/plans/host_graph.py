@@ -5,6 +5,10 @@ without a row; each edge row is one directed edge ``fromv -> tov`` (parallel
 edges and self-loops stay).  Every job takes the folder of the graph store and
 its own parameters, validates the parameters first, and returns a DataFrame;
 write-back jobs write a new table and return it as read back.
+
+The algorithms also run on tables with other names: ``vertex_table``,
+``edge_table``, ``id_col``, ``src_col`` and ``dst_col`` name the tables and their
+columns.  ``max_rounds`` ends an algorithm that takes longer with an error.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from graphloom.operators import graph as G
 from graphloom.operators.components import component_sizes as sizes_of
 from graphloom.operators.components import weak_components
 from graphloom.operators.paths import hop_distances, reversed_edges, shortest_hops
-from graphloom.operators.ranking import (fixed_point_pagerank, normalize_to_count, pagerank,
+from graphloom.operators.ranking import (RESET_PROB, fixed_point_pagerank, normalize_to_count, pagerank,
                                          personalized_pagerank)
 from graphloom.operators.strong import strong_components
 from graphloom.operators.triangles import triangle_counts
@@ -38,29 +42,39 @@ DEFAULT_SEED = 1097
 DEFAULT_LANDMARKS = (1000, 1097, 1194)
 
 
-def _graph(spark: SparkSession, store: str, vertex_attrs=None, edge_attrs=None) -> G.Graph:
-    return load_host_graph(spark, store, vertex_attrs=vertex_attrs, edge_attrs=edge_attrs)
+def _graph(spark: SparkSession, store: str, vertex_attrs=None, edge_attrs=None, **names: str) -> G.Graph:
+    return load_host_graph(spark, store, vertex_attrs=vertex_attrs, edge_attrs=edge_attrs, **names)
+
+
+def _ranking(tol, reset_prob, max_rounds) -> dict:
+    """Checked settings of the PageRank jobs."""
+    return {"tol": params.positive_number("tol", tol), "reset_prob": params.fraction("reset_prob", reset_prob),
+            "max_rounds": params.optional_count("max_rounds", max_rounds)}
 
 
 # ---------------------------------------------------------------- algorithms
 
-def keyed_pagerank(spark: SparkSession, store: str, tol: float = 1e-4) -> DataFrame:
-    """PageRank of every host (reset 0.15, not normalized) until no delta exceeds ``tol``."""
-    tol = params.positive_number("tol", tol)
-    g = _graph(spark, store)
-    return pagerank(g.vertex_ids(), g.edge_pairs(), tol=tol)
+def keyed_pagerank(spark: SparkSession, store: str, tol: float = 1e-4, reset_prob: float = RESET_PROB,
+                   max_rounds: int | None = None, **names: str) -> DataFrame:
+    """PageRank of every host (not normalized) until no delta exceeds ``tol``."""
+    settings = _ranking(tol, reset_prob, max_rounds)
+    g = _graph(spark, store, **names)
+    return pagerank(g.vertex_ids(), g.edge_pairs(), **settings)
 
 
-def keyed_pagerank_normalized(spark: SparkSession, store: str, tol: float = 1e-4) -> DataFrame:
+def keyed_pagerank_normalized(spark: SparkSession, store: str, tol: float = 1e-4, **settings) -> DataFrame:
     """PageRank scaled so that the ranks sum to the number of hosts."""
-    return normalize_to_count(keyed_pagerank(spark, store, tol))
+    return normalize_to_count(keyed_pagerank(spark, store, tol, **settings))
 
 
-def pagerank_limit(spark: SparkSession, store: str, rel_error: float = 1e-4) -> DataFrame:
+def pagerank_limit(spark: SparkSession, store: str, rel_error: float = 1e-4, reset_prob: float = RESET_PROB,
+                   max_rounds: int | None = None, **names: str) -> DataFrame:
     """PageRank at its fixed point, each rank within ``rel_error`` relative error."""
     rel_error = params.positive_number("rel_error", rel_error)
-    g = _graph(spark, store)
-    return fixed_point_pagerank(g.vertex_ids(), g.edge_pairs(), rel_error=rel_error)
+    reset_prob = params.fraction("reset_prob", reset_prob)
+    max_rounds = params.optional_count("max_rounds", max_rounds)
+    g = _graph(spark, store, **names)
+    return fixed_point_pagerank(g.vertex_ids(), g.edge_pairs(), rel_error, reset_prob, max_rounds)
 
 
 def top_ranked_hosts(spark: SparkSession, store: str, n: int = 20, tol: float = 1e-4) -> DataFrame:
@@ -77,20 +91,21 @@ def top_ranked_hosts(spark: SparkSession, store: str, n: int = 20, tol: float =
 
 
 def personalized_pagerank_job(spark: SparkSession, store: str, seed: int = DEFAULT_SEED,
-                              tol: float = 1e-3) -> DataFrame:
+                              tol: float = 1e-3, reset_prob: float = RESET_PROB,
+                              max_rounds: int | None = None, **names: str) -> DataFrame:
     """PageRank restarted at ``seed``, normalized to sum 1; fails on an unknown seed."""
     seed = params.int64("seed", seed)
-    tol = params.positive_number("tol", tol)
-    g = _graph(spark, store)
+    settings = _ranking(tol, reset_prob, max_rounds)
+    g = _graph(spark, store, **names)
     ids = g.vertex_ids()
     if ids.where(F.col("id") == seed).isEmpty():
         raise ValueError(f"seed {seed} is not a vertex of the graph")
-    return personalized_pagerank(ids, g.edge_pairs(), seed, tol)
+    return personalized_pagerank(ids, g.edge_pairs(), seed, **settings)
 
 
-def keyed_components(spark: SparkSession, store: str) -> DataFrame:
+def keyed_components(spark: SparkSession, store: str, **names: str) -> DataFrame:
     """Lowest vertex id of each host's weakly connected component."""
-    g = _graph(spark, store)
+    g = _graph(spark, store, **names)
     return weak_components(g.vertex_ids(), g.edge_pairs())
 
 
@@ -99,10 +114,11 @@ def component_sizes(spark: SparkSession, store: str) -> DataFrame:
     return sizes_of(keyed_components(spark, store))
 
 
-def keyed_strong_components(spark: SparkSession, store: str) -> DataFrame:
+def keyed_strong_components(spark: SparkSession, store: str, max_rounds: int | None = None, **names: str) -> DataFrame:
     """Lowest vertex id of each host's strongly connected component."""
-    g = _graph(spark, store)
-    return strong_components(g.vertex_ids(), g.edge_pairs())
+    max_rounds = params.optional_count("max_rounds", max_rounds)
+    g = _graph(spark, store, **names)
+    return strong_components(g.vertex_ids(), g.edge_pairs(), max_rounds)
 
 
 def strong_within_weak(spark: SparkSession, store: str) -> DataFrame:
@@ -118,18 +134,18 @@ def strong_within_weak(spark: SparkSession, store: str) -> DataFrame:
         F.max("size").alias("largest_strong"))
 
 
-def keyed_triangle_count(spark: SparkSession, store: str) -> DataFrame:
+def keyed_triangle_count(spark: SparkSession, store: str, **names: str) -> DataFrame:
     """Triangles through every host on the simple undirected graph."""
-    g = _graph(spark, store)
+    g = _graph(spark, store, **names)
     return triangle_counts(g.vertex_ids(), g.edge_pairs())
 
 
 def keyed_hop_distance(spark: SparkSession, store: str, origin: int = DEFAULT_ORIGIN,
-                       destination: int = DEFAULT_DESTINATION) -> DataFrame:
+                       destination: int = DEFAULT_DESTINATION, **names: str) -> DataFrame:
     """Least number of hops from ``origin`` to ``destination``; fails on an unknown origin."""
     origin = params.int64("origin", origin)
     destination = params.int64("destination", destination)
-    g = _graph(spark, store)
+    g = _graph(spark, store, **names)
     ids = g.vertex_ids()
     if ids.where(F.col("id") == origin).isEmpty():
         raise ValueError(f"origin {origin} is not a vertex of the graph")
@@ -138,10 +154,13 @@ def keyed_hop_distance(spark: SparkSession, store: str, origin: int = DEFAULT_OR
     return query.join(found, ["origin", "destination"], "left").select("origin", "destination", "hops")
 
 
-def landmark_distances(spark: SparkSession, store: str, landmarks=DEFAULT_LANDMARKS) -> DataFrame:
-    """Hops from every host to each landmark along edge direction (reachable pairs only)."""
-    marks = [params.int64("landmark", m) for m in landmarks]
-    g = _graph(spark, store)
+def landmark_distances(spark: SparkSession, store: str, landmarks=DEFAULT_LANDMARKS, **names: str) -> DataFrame:
+    """Hops from every host to each landmark along edge direction (reachable pairs only).
+
+    ``landmarks`` is a list of ids, or text with commas between them.
+    """
+    marks = [params.int64("landmark", m) for m in (landmarks.split(",") if isinstance(landmarks, str) else landmarks)]
+    g = _graph(spark, store, **names)
     wanted = spark.createDataFrame([(m,) for m in sorted(set(marks))], "id long")
     present = wanted.join(g.vertex_ids(), "id", "left_semi").select(F.col("id").alias("key"), "id")
     return _to_landmarks(g, present)

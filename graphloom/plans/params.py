@@ -40,6 +40,19 @@ def count(name: str, value) -> int:
     return number
 
 
+def optional_count(name: str, value) -> int | None:
+    """``value`` as a non-negative integer, or None where there is no limit."""
+    return None if value is None else count(name, value)
+
+
+def fraction(name: str, value) -> float:
+    """``value`` as a number above 0 and below 1."""
+    number = positive_number(name, value)
+    if number >= 1:
+        raise ValueError(f"{name} must be below 1, got {value!r}")
+    return number
+
+
 def text(name: str, value) -> str:
     if not isinstance(value, str):
         raise ValueError(f"{name} must be text, got {value!r}")

@@ -38,8 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-# The scratch folder of the algorithm run in progress (None outside a run).
-_SCRATCH: contextvars.ContextVar[str | None] = contextvars.ContextVar("graphloom_scratch", default=None)
+# The scratch folders of the algorithm runs in progress, the innermost last.
+_SCRATCH: contextvars.ContextVar[tuple[str, ...]] = contextvars.ContextVar("graphloom_scratch", default=())
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -53,16 +53,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the table goes to the run's scratch folder and is removed with it.
     """
     spark = df.sparkSession
-    base = _SCRATCH.get() or f"{checkpoint_dir(spark).rstrip('/')}/rounds"
+    runs = _SCRATCH.get()
+    base = runs[-1] if runs else f"{checkpoint_dir(spark).rstrip('/')}/rounds"
     path = f"{base}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Materialize a run's result outside its scratch folder (it outlives the run)."""
+    """Materialize a run's result outside its scratch folder (it outlives the run).
+
+    The result of a run inside another one goes to the outer run's scratch
+    folder, so only the outermost result is left when all have ended.
+    """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/results/{uuid.uuid4().hex}"
+    outer = _SCRATCH.get()[:-1]
+    base = outer[-1] if outer else f"{checkpoint_dir(spark).rstrip('/')}/results"
+    path = f"{base}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -77,7 +84,7 @@ def scratch(spark: SparkSession):
     block returns must therefore be kept, not read lazily from its rounds.
     """
     folder = f"{checkpoint_dir(spark).rstrip('/')}/runs/{uuid.uuid4().hex}"
-    token = _SCRATCH.set(folder)
+    token = _SCRATCH.set((*_SCRATCH.get(), folder))
     try:
         yield folder
     finally:
