@@ -6,9 +6,9 @@ edges and self-loops stay).  Every job takes the folder of the graph store and
 its own parameters, validates the parameters first, and returns a DataFrame;
 write-back jobs write a new table and return it as read back.
 
-The algorithms also run on tables with other names: ``vertex_table``,
-``edge_table``, ``id_col``, ``src_col`` and ``dst_col`` name the tables and their
-columns.  ``max_rounds`` ends an algorithm that takes longer with an error.
+Jobs with a ``names`` parameter also run on tables with other names:
+``vertex_table``, ``edge_table``, ``id_col``, ``src_col`` and ``dst_col`` name the
+tables and their columns.  ``max_rounds`` ends an algorithm that takes longer with an error.
 """
 
 from __future__ import annotations
