@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,42 +78,57 @@ def _twice(anchors: np.ndarray, strings: np.ndarray) -> np.ndarray:
     return values[1:][(values[1:] == values[:-1]) & (np.diff(chosen) <= SPAN - ANCHOR)]
 
 
-def _runs(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            for offset in range(0, len(data) - SPAN + 1, _BLOCK):
-                anchors, spans, strings = window_hashes(data[offset:offset + _BLOCK + SPAN - 1])
-                change = np.concatenate([[True], anchors[1:] != anchors[:-1]])
-                places = np.arange(len(anchors))
-                # A run of up to SPAN windows is told by its first and last one; text that repeats itself can make longer ones.
-                starts = np.flatnonzero((places - np.maximum.accumulate(np.where(change, places, 0))) % SPAN == 0)
-                sizes = np.diff(np.append(starts, len(anchors)))
-                content = scrambled(spans[starts] + scrambled(spans[starts + sizes - 1] + sizes.astype(np.uint64)))
-                yield pd.DataFrame({"anchor": anchors[starts].view(np.int64), "content": content.view(np.int64),
-                                    "doc_id": doc_id, "run": (starts + offset) * 128 + sizes,
-                                    "inner": np.isin(anchors[starts], _twice(anchors, strings))})
-
-
-def _windows(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
-            data = np.frombuffer(text.encode(), np.uint8)
-            runs = np.asarray(runs)
-            found = []
-            for start, size in zip((runs >> 7).tolist(), (runs & 127).tolist()):
-                found.append((start, size, data[start:start + size + SPAN - 1]))
-            # Pieces are hashed together, up to a block of bytes at a time; windows across a joint are left out.
-            while found:
-                sizes = np.cumsum([len(piece) for _, _, piece in found])
-                n = max(1, int(np.searchsorted(sizes, _BLOCK, "right")))
-                taken, found = found[:n], found[n:]
-                anchors, spans, _ = window_hashes(np.concatenate([piece for _, _, piece in taken]))
-                firsts = [0, *sizes[:n - 1].tolist()]
-                places = np.concatenate([np.arange(f, f + size) for f, (_, size, _) in zip(firsts, taken)])
-                starts = np.concatenate([np.arange(start, start + size) for start, size, _ in taken])
-                yield pd.DataFrame({"anchor": anchors[places].view(np.int64), "content": spans[places].view(np.int64),
-                                    "doc_id": doc_id, "run": starts * 128 + 1})
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one array, and where each text begins in it, followed by the end of the last."""
+    column = texts.fill_null("").cast(pa.large_binary())
+    _, bounds, data = column.buffers()
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(bounds, np.int64)[column.offset:column.offset + len(column) + 1]
+
+
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes`` whole numbers from each of ``firsts`` on, one range after the other."""
+    return np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = _joined(batch.column("text"))
+        # Where runs have to end: before the next text, and before the windows that reach into it.
+        edges = np.concatenate([bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - SPAN + 1)])
+        for offset in range(int(bounds[0]), int(bounds[-1]) - SPAN + 1, _BLOCK):
+            anchors, spans, strings = window_hashes(data[offset:min(offset + _BLOCK + SPAN - 1, int(bounds[-1]))])
+            change = np.concatenate([[True], anchors[1:] != anchors[:-1]])
+            change[edges[(edges >= offset) & (edges < offset + len(change))] - offset] = True
+            places = np.arange(len(anchors))
+            # A run of up to SPAN windows is told by its first and last one; text that repeats itself can make longer ones.
+            starts = np.flatnonzero((places - np.maximum.accumulate(np.where(change, places, 0))) % SPAN == 0)
+            sizes = np.diff(np.append(starts, len(anchors)))
+            owners = np.searchsorted(bounds, starts + offset, "right") - 1
+            inside = starts + offset + SPAN <= bounds[owners + 1]
+            starts, sizes, owners = starts[inside], sizes[inside], owners[inside]
+            content = scrambled(spans[starts] + scrambled(spans[starts + sizes - 1] + sizes.astype(np.uint64)))
+            yield pa.RecordBatch.from_pydict({
+                "anchor": anchors[starts].view(np.int64), "content": content.view(np.int64),
+                "doc_id": batch.column("doc_id").take(pa.array(owners)), "run": (starts + offset - bounds[owners]) * 128 + sizes,
+                "inner": np.isin(anchors[starts], _twice(anchors, strings))})
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    at_once = _BLOCK // (2 * SPAN)
+    for batch in batches:
+        data, bounds = _joined(batch.column("text"))
+        all_runs = batch.column("runs").flatten().to_numpy()
+        all_owners = np.repeat(np.arange(batch.num_rows), batch.column("runs").value_lengths().to_numpy())
+        for k in range(0, len(all_runs), at_once):
+            runs, owners = all_runs[k:k + at_once], all_owners[k:k + at_once]
+            starts, sizes = runs >> 7, runs & 127
+            # The runs' bytes are hashed in one go; windows across a joint are left out.
+            lengths = sizes + SPAN - 1
+            anchors, spans, _ = window_hashes(data[_ranges(bounds[owners] + starts, lengths)])
+            places = _ranges(np.cumsum(lengths) - lengths, sizes)
+            yield pa.RecordBatch.from_pydict({
+                "anchor": anchors[places].view(np.int64), "content": spans[places].view(np.int64),
+                "doc_id": batch.column("doc_id").take(pa.array(np.repeat(owners, sizes))), "run": _ranges(starts, sizes) * 128 + 1})
 
 
 def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -137,13 +153,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     schema = f"anchor long, content long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, run long"
     place = F.struct("doc_id", "run")
     same, anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
-    runs = (docs.select("doc_id", "text").mapInPandas(_runs, f"{schema}, inner boolean")
+    runs = (docs.select("doc_id", "text").mapInArrow(_runs, f"{schema}, inner boolean")
             .withColumn("repeat", place > F.min(place).over(same))
             .withColumn("open", F.col("inner") | (F.min("content").over(anchor) < F.max("content").over(anchor))))
     runs = cut_lineage(runs.where(F.col("repeat") | F.col("open")).select("doc_id", "run", "repeat"))
 
     unsure = runs.where(~F.col("repeat")).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    single = (docs.select("doc_id", "text").join(unsure, "doc_id").mapInPandas(_windows, schema)
+    single = (docs.select("doc_id", "text").join(unsure, "doc_id").mapInArrow(_windows, schema)
               .withColumn("repeat", place > F.min(place).over(same)).where("repeat").select("doc_id", "run"))
     return runs.where("repeat").select("doc_id", "run").unionByName(single)
 
