@@ -118,7 +118,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = _joined(batch.column("text"))
         all_runs = batch.column("runs").flatten().to_numpy()
-        all_owners = np.repeat(np.arange(batch.num_rows), batch.column("runs").value_lengths().to_numpy())
+        all_owners = np.repeat(np.arange(batch.num_rows), batch.column("runs").value_lengths().fill_null(0).to_numpy())
         for k in range(0, len(all_runs), at_once):
             runs, owners = all_runs[k:k + at_once], all_owners[k:k + at_once]
             starts, sizes = runs >> 7, runs & 127
@@ -159,7 +159,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     runs = cut_lineage(runs.where(F.col("repeat") | F.col("open")).select("doc_id", "run", "repeat"))
 
     unsure = runs.where(~F.col("repeat")).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    single = (docs.select("doc_id", "text").join(unsure, "doc_id").mapInArrow(_windows, schema)
+    # A left join, as in remove_repeats, so that both read one shuffle of the texts.
+    single = (docs.select("doc_id", "text").join(unsure, "doc_id", "left")
+              .select("doc_id", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs").mapInArrow(_windows, schema)
               .withColumn("repeat", place > F.min(place).over(same)).where("repeat").select("doc_id", "run"))
     return runs.where("repeat").select("doc_id", "run").unionByName(single)
 
