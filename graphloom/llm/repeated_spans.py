@@ -75,7 +75,8 @@ def _twice(anchors: np.ndarray, strings: np.ndarray) -> np.ndarray:
     around = np.zeros(SPAN - ANCHOR, np.uint64)
     chosen = np.flatnonzero(strings == _sliding(np.concatenate([around, anchors, around]), np.maximum, SPAN - ANCHOR + 1))
     values = strings[chosen]
-    return values[1:][(values[1:] == values[:-1]) & (np.diff(chosen) <= SPAN - ANCHOR)]
+    # The last window with the first anchor and the first one with the second can be neighbours.
+    return values[1:][(values[1:] == values[:-1]) & (np.diff(chosen) <= SPAN - ANCHOR + 1)]
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -69,7 +69,8 @@ def test_near_copies(docs, texts):
     assert near_dedup.drop_near_duplicates(docs).count() == sum(k for *_, k in got.values())
 
 
-def test_repeated_passages(docs, texts):
+def _without_repeats(texts):
+    """What remove_repeats should return of each text, found by comparing every string of 100 bytes."""
     seen, expected = set(), {}
     for i, t in texts.items():
         data = (t or "").encode()
@@ -80,10 +81,26 @@ def test_repeated_passages(docs, texts):
             seen.add(data[k:k + 100])
         left = bytes(c for c, g in zip(data, gone) if not g)
         expected[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest())
+    return expected
+
+
+def test_repeated_passages(docs, texts):
+    expected = _without_repeats(texts)
     assert {r["doc_id"]: tuple(r)[1:] for r in repeated_spans.remove_repeats(docs).collect()} == expected
     assert sum(n for _, n, *_ in expected.values()) > 1000
 
 
+def test_line_three_times_in_a_row(spark):
+    # Made-up letters around a line of 50 to 53 bytes, line break included.
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    texts = {i: letters(rng.randint(0, 200)) + (letters(49 + i % 4) + "\n") * 3 + letters(rng.randint(0, 200)) for i in range(400)}
+    expected = _without_repeats(texts)
+    assert all(n >= 100 for _, n, *_ in expected.values())
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: tuple(r)[1:] for r in repeated_spans.remove_repeats(rows).collect()} == expected
+
+
 def test_tokens(docs, texts):
     counter = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     got = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, f"{TOKENIZERS}/byte_bpe_50k.json").collect()}
