@@ -2,7 +2,7 @@
 
 A tree builder turns a page's tags into elements, supplying the tags that
 authors may leave out: a new list item, row, cell or paragraph ends the one
-before it.  A renderer then walks the tree without recursion, skips what a
+before it, and the first content of the page ends its head.  A renderer then walks the tree without recursion, skips what a
 browser does not show, and writes the rest: blocks on lines of their own with
 blank lines around paragraphs, headings, lists and tables; list items with
 their mark and indent; table cells aligned in columns.
@@ -27,6 +27,8 @@ UNSEEN = frozenset("head script style template noscript iframe object audio vide
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset("""html body div section article header footer nav aside main address form fieldset legend
     li dt dd tr caption figcaption details summary hr thead tbody tfoot center option""".split())
+#: Elements that can stand directly in a head; any other ends it, as does text.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template".split())
 #: A start tag ends the nearest open element of the first set, unless one of the second set lies between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -66,7 +68,14 @@ class TreeBuilder(HTMLParser):
                 if self.open[i].tag in stops:
                     return
 
+    def _end_head(self) -> None:
+        """End a head that is the innermost open element."""
+        if self.open[-1].tag == "head":
+            self._end({"head"}, set())
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end(*_PARAGRAPH_ENDS)
         if tag in ENDS:
@@ -88,6 +97,8 @@ class TreeBuilder(HTMLParser):
         self._end({tag}, set() if tag in ("table", "body", "html") else {"table"})
 
     def handle_data(self, data):
+        if data.strip(" \t\n\f\r"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

@@ -171,6 +171,12 @@ def test_html_layout():
     assert html_text.visible_text("<div>" * 50_000 + "x") == "x" and html_text.visible_text(None) == ""
 
 
+@pytest.mark.parametrize("content", ["<p>Text", "Text", "<div>Text</div></head>", "</head>Text", "<body>Text", "<head><title>T</title><p>Text"])
+def test_content_ends_an_open_head(content):
+    head = "<html><head>\n<meta charset=utf-8><title>T</title> <style>s</style><noscript><p>no</p></noscript><template><p>no</p>no</template>\n"
+    assert html_text.visible_text(head + content) == "Text"
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (exact_dedup.find_copies, exact_dedup.drop_copies, near_dedup.near_duplicates, repeated_spans.remove_repeats,
