@@ -24,8 +24,11 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised."""
-    found = identify_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), fit_language_model(docs.where(~held_out())))
+    """Drop documents in which no language is recognised; where no document is labelled, only those without a letter."""
+    model = fit_language_model(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 

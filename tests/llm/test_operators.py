@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from graphloom.llm import bpe_codec, exact_dedup, html_text, language_id, mixing, near_dedup, quality_rules, repeated_spans, token_counts, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -152,6 +153,13 @@ def test_language(spark):
     assert {r["lang_pred"] for r in language_id.identify_language(rows, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, t in texts.items() if any(map(str.isalpha, t or ""))}
+
+
 def test_url_lists_as_of_fetch_time(spark):
     changes = spark.createDataFrame([("bad.example", "ads", "add", "2026-01-10"), ("bad.example", "ads", "remove", "2026-02-10"),
                                      ("BAD.example.", "ads", "add", "2026-03-10"), (None, "ads", "add", "2026-01-01")],
