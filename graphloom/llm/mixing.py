@@ -70,7 +70,9 @@ def plan_mix(sized: DataFrame, weights=cyclic_weights, budget: float = 1.0, max_
         raise ValueError(f"more than {max_sources} sources")
     sizes = {r["source"]: r["size"] for r in found}
     shares = water_fill(sizes, weights(sizes), budget * sum(sizes.values()), max_epochs)
-    missing = {s.source: round(s.target % s.size) for s in shares if s.size}
+    # Rounded before it is split, so that a target just below a whole round counts as one.
+    rounds = {s.source: divmod(round(s.target), s.size) if s.size else (0, 0) for s in shares}
+    missing = {s.source: rounds[s.source][1] for s in shares if s.size}
     last = {r["source"]: (r["last"], r["taken"]) for r in _last_places(_with(sized, missing, "missing long")).collect()}
     added: dict[str | None, list[int]] = {s: [] for s in sizes}
     gaps = {s: (last[s][0] if s in last else None, n - (last[s][1] if s in last else 0)) for s, n in missing.items()}
@@ -78,7 +80,7 @@ def plan_mix(sized: DataFrame, weights=cyclic_weights, budget: float = 1.0, max_
         for r in _nearest(_with(sized, gaps, "last long, gap long"), added).collect():
             added[r["source"]].append(r["best"]["place"])
             gaps[r["source"]] = (gaps[r["source"]][0], gaps[r["source"]][1] - r["best"]["size"])
-    return {s.source: (s.size, s.target, int(s.target // s.size) if s.size else 0, last.get(s.source, (None,))[0], added[s.source])
+    return {s.source: (s.size, s.target, rounds[s.source][0], last.get(s.source, (None,))[0], added[s.source])
             for s in shares}
 
 

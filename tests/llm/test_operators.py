@@ -125,6 +125,12 @@ def test_mix_reaches_targets(docs, spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_weights_like_sizes_take_every_document_once(docs):
+    # With this factor, rounding puts a target just below its source's size.
+    rows = mixing.mix_counts(docs, weights=lambda sizes: {s: n * 0.1 for s, n in sizes.items()}).collect()
+    assert {r["copies"] for r in rows if r["size"]} == {1}
+
+
 def test_water_filling():
     shares = {s.source: s.target for s in mixing.water_fill({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 210, 3)}
     assert shares == pytest.approx({"a": 30, "b": 120, "c": 60})
