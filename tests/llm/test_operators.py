@@ -51,23 +51,30 @@ def test_exact_copies(docs, texts):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(ids[0] for ids in same.values())
 
 
-def test_near_copies(docs, texts):
+@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
+def test_near_copies(docs, texts, size, percent):
     sets = {}
     for i, t in texts.items():
         w = (t or "").encode().lower().split()
-        sets[i] = {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     lowest = {i: i for i in sets}
     for _ in sets:  # labels spread over links until nothing changes
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+                if both and 100 * both >= percent * len(sets[a] | sets[b]):
                     lowest[a] = lowest[b] = min(lowest[a], lowest[b])
         if all(lowest[lowest[a]] == lowest[a] for a in sets):
             break
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs, percent, size).collect()}
     assert got == {i: (len(sets[i]), lowest[i], lowest[i] == i) for i in sets}
-    assert near_dedup.drop_near_duplicates(docs).count() == sum(k for *_, k in got.values())
+    assert near_dedup.drop_near_duplicates(docs, percent, size).count() == sum(k for *_, k in got.values())
+
+
+def test_copy_with_a_fifth_added_goes(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = spark.createDataFrame([(1, text), (2, text + " " + " ".join(f"more{i}" for i in range(44)))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, rows, "").collect()] == [1]
 
 
 def _without_repeats(texts):
