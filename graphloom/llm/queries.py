@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.llm import bpe_codec, exact_dedup, html_text, language_id, mixing, near_dedup, quality_rules, repeated_spans, token_counts
+from graphloom.llm import (bpe_codec, exact_dedup, html_text, language_id, line_dedup, mixing, near_dedup, quality_rules, repeated_spans,
+                           token_counts, vector_codes)
 
 
 def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -65,3 +66,13 @@ def document_mix(spark: SparkSession, store: str) -> DataFrame:
 def document_quality(spark: SparkSession, store: str) -> DataFrame:
     """Judge every document by quality rules that adapt to its language and source."""
     return quality_rules.quality_verdicts(_table(spark, store, "documents"))
+
+
+def document_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Remove lines that several documents share from all but the first of them."""
+    return line_dedup.line_report(_table(spark, store, "documents"))
+
+
+def embedding_codes(spark: SparkSession, store: str) -> DataFrame:
+    """Compress every embedding to a code of four bytes."""
+    return vector_codes.code_report(_table(spark, store, "embeddings"))
