@@ -6,7 +6,7 @@ Every job is a function ``job(spark, store, **params) -> DataFrame`` where
 
 from __future__ import annotations
 
-from graphloom.plans import documents, edge_list, host_graph, requests, tables
+from graphloom.plans import documents, edge_list, host_graph, host_structure, requests, tables
 
 JOBS = {
     "top_ranked_hosts": host_graph.top_ranked_hosts,
@@ -67,4 +67,12 @@ JOBS = {
     "category_tree_write": tables.category_tree_write,
     "upsert_rows": tables.upsert_rows,
     "vertex_upsert_merge": tables.vertex_upsert_merge,
+    "host_communities": host_structure.host_communities,
+    "category_rank_rollup": host_structure.category_rank_rollup,
+    "strong_component_map": host_structure.strong_component_map,
+    "link_trusses": host_structure.link_trusses,
+    "named_tables_pagerank": host_graph.named_tables_pagerank,
+    "document_graph_write_back": documents.document_graph_write_back,
+    "shortest_routes": requests.shortest_routes,
+    "hop_distance_bounds": requests.hop_distance_bounds,
 }

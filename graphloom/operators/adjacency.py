@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct edges per partition of the persisted table: enough work per task
-# that a round is not all scheduling; never more partitions than the
-# session's shuffle partitions.
+# that a round is not all scheduling.  Up to the session's shuffle partitions
+# the lower number counts; a graph too large for that many gets more of them.
 EDGES_PER_PARTITION = 50_000
+MOST_EDGES_PER_PARTITION = 2_000_000
 # Salts are sized so that one salt holds at most a quarter of an average
 # partition's edges, and never fewer than this many.
 MIN_SALT_CHUNK = 1024
@@ -33,7 +34,7 @@ MIN_SALT_CHUNK = 1024
 
 @dataclass
 class Adjacency:
-    """``edges``: ``src, salt, dst, w, dst_salts, dst_deg``; ``salts``: ``id, salts, deg``, read from the persisted ``degrees``."""
+    """``edges``: ``src, salt, dst, n, w, dst_salts, dst_deg``; ``salts``: ``id, salts, deg``, read from the persisted ``degrees``."""
 
     edges: DataFrame
     salts: DataFrame
@@ -52,8 +53,8 @@ def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacenc
     out_deg = (pairs.groupBy("src").agg(F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     total = out_deg.agg(F.sum("fanout")).first()[0] or 0
-    n_parts = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1),
-                  max(1, math.ceil(total / EDGES_PER_PARTITION)))
+    n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / EDGES_PER_PARTITION)),
+                  math.ceil(total / MOST_EDGES_PER_PARTITION))
     if salt_chunk is None:
         salt_chunk = max(MIN_SALT_CHUNK, math.ceil(total / (4 * n_parts)))
     salts = out_deg.select(F.col("src").alias("id"), "deg",
@@ -64,7 +65,7 @@ def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacenc
              .join(dst_salts, "dst", "left")
              .select("src",
                      F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
-                     "dst",
+                     "dst", F.col("mult").alias("n"),
                      (F.col("mult") / F.col("deg")).alias("w"),
                      F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"),
                      F.coalesce("dst_deg", F.lit(0)).cast("long").alias("dst_deg"))
@@ -86,7 +87,7 @@ def with_salts(adj: Adjacency, rows: DataFrame) -> DataFrame:
 def expand(adj: Adjacency, frontier: DataFrame, carry: list[str]) -> DataFrame:
     """Join frontier rows (``id``, ``salts`` and ``carry`` columns) to their out-edges.
 
-    Returns ``carry`` columns plus ``dst``, ``w``, ``dst_salts`` and ``dst_deg`` per edge.
+    Returns ``carry`` columns plus ``dst``, ``n`` (parallel edge rows), ``w``, ``dst_salts`` and ``dst_deg`` per edge.
     The frontier is shuffled and sorted to the table's layout and merged with
     it.  Both sides of a merge join can spill, so a frontier of every vertex
     needs no more memory than a small one.
@@ -97,5 +98,5 @@ def expand(adj: Adjacency, frontier: DataFrame, carry: list[str]) -> DataFrame:
     edges = adj.edges
     joined = exploded.hint("merge").join(
         edges, (exploded["id"] == edges["src"]) & (exploded["salt"] == edges["salt"]))
-    return joined.select(*[exploded[c] for c in carry], edges["dst"], edges["w"], edges["dst_salts"],
-                         edges["dst_deg"])
+    return joined.select(*[exploded[c] for c in carry], edges["dst"], edges["n"], edges["w"],
+                         edges["dst_salts"], edges["dst_deg"])

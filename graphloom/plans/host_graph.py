@@ -30,7 +30,7 @@ from graphloom.operators.triangles import triangle_counts
 from graphloom.operators.upsert import write_back
 from graphloom.plans import params
 from graphloom.session import fresh_table_path, same_location, write_table
-from graphloom.sources.tables import load_host_graph, read_edges, read_table, table_path
+from graphloom.sources.tables import load_host_graph, read_edges, read_table, read_vertices, table_path
 
 VERTICES = "graph_vertices"
 EDGES = "graph_edges"
@@ -67,6 +67,25 @@ def keyed_pagerank_normalized(spark: SparkSession, store: str, tol: float = 1e-4
     return normalize_to_count(keyed_pagerank(spark, store, tol, **settings))
 
 
+def named_tables_pagerank(spark: SparkSession, store: str, vertices: str = VERTICES, vertex_id: str = "vertex_id",
+                          edges: str = EDGES, source: str = "tov", target: str = "fromv", tol: float = 1e-4,
+                          reset_prob: float = RESET_PROB, max_rounds: int | None = None) -> DataFrame:
+    """PageRank of any stored graph: the caller names its tables and columns.
+
+    As it stands, links count for the host they come from: edges run from ``tov`` to
+    ``fromv``.  Repeated and null vertex ids, and edges with a null end, change nothing.
+    """
+    settings = _ranking(tol, reset_prob, max_rounds)
+    for table, columns in ((vertices, {"vertex_id": vertex_id}), (edges, {"source": source, "target": target})):
+        found = read_table(spark, store, params.text("table name", table)).columns
+        for name, column in columns.items():
+            if column not in found:
+                raise ValueError(f"{name}: table {table} has no column {column!r}")
+    ids = read_vertices(spark, store, vertices, vertex_id).where(F.col("id").isNotNull()).distinct()
+    g = G.Graph.from_tables(ids, read_edges(spark, store, edges, source, target).where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
+    return pagerank(g.vertex_ids(), g.edge_pairs(), **settings)
+
+
 def pagerank_limit(spark: SparkSession, store: str, rel_error: float = 1e-4, reset_prob: float = RESET_PROB,
                    max_rounds: int | None = None, **names: str) -> DataFrame:
     """PageRank at its fixed point, each rank within ``rel_error`` relative error."""

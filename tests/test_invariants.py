@@ -66,4 +66,4 @@ def test_unknown_parameters_fail_before_reading(spark, odd):
     with pytest.raises(ValueError):
         JOBS["keyed_hop_distance"](spark, odd, origin=-5, destination=1000)
     with pytest.raises(LookupError):
-        JOBS["lookup_vertex"](spark, odd, vertex_id=-5)
+        JOBS["lookup_vertex"](spark, odd, id=-5)
