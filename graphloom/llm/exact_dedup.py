@@ -1,15 +1,17 @@
 """Exact duplicates through an extendible-hash index in shared files.
 
 The index has one entry for each different text, keyed by a 64-bit hash.  Its
-directory starts with one bucket; a bucket with more than ``capacity`` entries
+directory starts with one bucket; a bucket with more than ``capacity`` keys
 splits by the next bit of the hash, which doubles the directory, until all fit.
-Each task owns a range of buckets and writes them, ordered by key, to a file in
-the shared folder.  Texts of equal key are a chain: grouping compares their
-bytes, not just their hashes, and each different text gets a link of its own.
 
-Copies meet in a partial aggregation before any row is moved, so a text that
-makes up a third of the corpus costs one row from each task.  Documents then
-look their text up by key and digest, and no group is ever gathered.
+1. Keys are counted, and the directory is laid out for them.
+2. Texts go to their buckets.  Copies meet there: texts of equal key are a
+   chain, in which bytes are compared and each different text gets a link of its
+   own.  A partial aggregation comes before, so a text that makes up a third of
+   the corpus costs one row from each task.
+3. Owner tasks take a range of buckets each and write their links in order.
+4. Documents look up their bucket, key and digest.  Links with very many
+   documents go to every task, so no group is ever gathered in one.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.hot_keys import join_counted
 from graphloom.llm.words import SPACES, text_or_empty
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 CAPACITY = 1_000_000
 #: Bits of a key that the directory can tell apart: 65,536 buckets.
@@ -35,7 +38,7 @@ def directory(entries: DataFrame, capacity: int = CAPACITY, max_depth: int = MAX
 
     ``bucket`` is the first cell of its range, so buckets order as keys do.
     """
-    cells = entries.groupBy(_cell("key", max_depth).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    cells = cut_lineage(entries.groupBy(_cell("key", max_depth).alias("cell")).agg(F.count(F.lit(1)).alias("n")))
     # Every depth at which a cell could stop splitting: it stops at the first where its bucket is not overfull.
     at = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
     at = at.withColumn("bucket", F.expr(f"shiftleft(shiftright(cell, {max_depth} - depth), {max_depth} - depth)"))
@@ -49,16 +52,27 @@ def _cell(key: str, max_depth: int) -> Column:
     return F.shiftrightunsigned(F.col(key), 64 - max_depth).cast("int")
 
 
-def build_index(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """One row for each different text: bucket, key, keep_id, group_size, text_sha256."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64(normalised()).alias("key"), F.sha2(normalised(), 256).alias("text_sha256"))
+
+
+def _placed(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Rows with the ``bucket`` of their key; the directory has at most 2 ** MAX_DEPTH short rows."""
+    return rows.withColumn("cell", _cell("key", MAX_DEPTH)).join(F.broadcast(cells), "cell").drop("cell")
+
+
+def build_index(docs: DataFrame, keys: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, DataFrame]:
+    """The directory (``cell, bucket``), and one link for each different text: bucket, key, text_sha256, keep_id, group_size.
+
+    ``keys`` has the ``key`` of every document.
+    """
+    cells = cut_lineage(directory(keys.select("key").distinct(), capacity))
     texts = docs.select("doc_id", normalised().alias("text")).withColumn("key", F.xxhash64("text"))
-    entries = cut_lineage(texts.groupBy("key", "text")
-                          .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-                          .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    # At most 2 ** MAX_DEPTH short rows.
-    placed = entries.withColumn("cell", _cell("key", MAX_DEPTH)).join(F.broadcast(directory(entries, capacity)), "cell")
-    return cut_lineage(placed.select("bucket", "key", "text_sha256", "keep_id", "group_size")
-                       .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
+    links = (_placed(texts, cells).groupBy("bucket", "key", "text")
+             .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+             .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    # Written before they are put in order, as finding the ranges reads them once more.
+    return cells, cut_lineage(cut_lineage(links).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
 
 
 def find_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -68,11 +82,11 @@ def find_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     id of equal texts stays; rows that repeat that id with that text count as
     members of the group and stay too.  Ids that are null lose to any other.
     """
-    index = build_index(docs, capacity)
-    text = normalised()
-    wanted = docs.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
-    return (wanted.join(index, ["key", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    with scratch(docs.sparkSession):
+        keyed = cut_lineage(_keyed(docs))
+        cells, index = build_index(docs, keyed, capacity)
+        found = join_counted(_placed(keyed, cells), index, ["bucket", "key", "text_sha256"], "group_size")
+        return keep(found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -81,8 +95,9 @@ def drop_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Of rows that repeat both the id and the text, one stays.
     """
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    staying = (build_index(docs, capacity).withColumnRenamed("keep_id", "doc_id")
-               .select(name.alias("name"), "key", F.col("text_sha256").alias("sha")))
+    with scratch(docs.sparkSession):
+        _, index = build_index(docs, _keyed(docs), capacity)
+        staying = keep(index.withColumnRenamed("keep_id", "doc_id").select(name.alias("name"), "key", F.col("text_sha256").alias("sha")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), name.alias("name"), F.xxhash64(normalised()).alias("key"),
                        F.sha2(normalised(), 256).alias("sha"))
     # The id is part of the join's key, so the copies of one text go to many tasks.

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 #: A key is hot if it holds at least this share of the rows; there are at most as many hot keys as shares in a whole.
 SHARES = 1000
+#: A table of at most so many short rows goes to every task whole.
+FEW_ROWS = 100_000
 
 
-def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], n: str) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], n: str, few_rows: int = FEW_ROWS) -> DataFrame:
     """Inner join of ``rows`` with the one row that ``table`` has for each key; null keys equal each other.
 
     ``table`` is a written table whose column ``n`` counts the rows of each key.
-    Hot keys, at most ``SHARES`` of them, go to every task, so their rows stay
-    where they are; only rows of other keys are moved to meet their key.
+    If it has at most ``few_rows``, it goes to every task.  Otherwise only hot
+    keys do, at most ``SHARES`` of them, so their rows stay where they are; only
+    rows of other keys are moved to meet their key.
     """
-    total = table.agg(F.sum(n)).first()[0] or 0
+    total, size = table.agg(F.coalesce(F.sum(n), F.lit(0)), F.count(F.lit(1))).first()
     hot = F.col(n) * SHARES >= F.lit(total)
 
     def match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -26,6 +29,8 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], n: str) ->
         same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_{k}_of_table"]) for k in keys])
         return left.join(right, same, how).drop(*[f"_{k}_of_table" for k in keys])
 
+    if size <= few_rows:
+        return match(rows, F.broadcast(table), "inner")
     often = match(rows, F.broadcast(table.where(hot)), "inner")
     rest = match(rows, F.broadcast(table.where(hot).select(*keys)), "left_anti")
     return often.unionByName(match(rest, table.where(~hot), "inner"))

@@ -37,15 +37,36 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "body": ({"head"}, set()),
 }
 _PARAGRAPH_ENDS = ({"p"}, {"td", "th", "table", "caption", "li", "dd", "button", "blockquote", "div"})
-_HIDING = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+#: A comment ends at its mark, at once if it is empty, or with the page.
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 
-class Element:
-    __slots__ = ("tag", "hidden", "children", "number")
+def _style(text: str | None) -> dict[str, str]:
+    """The properties of a style attribute, names and values in lower case; the last of a name counts."""
+    pairs = (part.partition(":") for part in (text or "").lower().split(";"))
+    return {name.strip(): value.replace("!important", "").strip() for name, _, value in pairs}
+
+
+def _number(text: str | None, least: int, most: int, otherwise: int = 1) -> int:
+    """A whole number attribute between ``least`` and ``most``."""
+    text = (text or "").strip()
+    return min(max(int(text), least), most) if re.fullmatch(r"[+-]?[0-9]{1,9}", text) else otherwise
 
-    def __init__(self, tag: str, hidden: bool = False, number: int = 1):
-        self.tag, self.hidden, self.number = tag, hidden, number
+
+class Element:
+    """``hidden`` elements are not shown at all; ``visible`` says whether text is, and is None where the parent decides."""
+
+    __slots__ = ("tag", "hidden", "visible", "children", "number", "columns", "rows")
+
+    def __init__(self, tag: str, given: dict[str, str | None] | None = None):
+        given = given or {}
+        style = _style(given.get("style"))
+        self.tag = tag
+        self.hidden = tag in UNSEEN or "hidden" in given or style.get("display") == "none"
+        self.visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility", ""))
+        self.number = _number(given.get("start"), -10 ** 9, 10 ** 9)
+        self.columns, self.rows = _number(given.get("colspan"), 1, 1000), _number(given.get("rowspan"), 1, 65_534)
         self.children: list[Element | str] = []
 
 
@@ -80,10 +101,7 @@ class TreeBuilder(HTMLParser):
             self._end(*_PARAGRAPH_ENDS)
         if tag in ENDS:
             self._end(*ENDS[tag])
-        given = dict(attrs)
-        start = given.get("start") or ""
-        element = Element(tag, tag in UNSEEN or "hidden" in given or bool(_HIDING.search(given.get("style") or "")),
-                          int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -101,6 +119,13 @@ class TreeBuilder(HTMLParser):
             self._end_head()
         self.open[-1].children.append(data)
 
+    def parse_comment(self, i, report=1):
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def parse_html_declaration(self, i):
+        # A document type, or unknown markup: all up to the next ">", or to the end of the page.
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
 
 class Page:
     """Lines of text under construction: of a whole page, or of one table cell."""
@@ -125,13 +150,28 @@ class Page:
         elif words:
             self.space = bool(self.line)
 
+    def write_preformatted(self, text: str) -> None:
+        """Add text as it is: its spaces stay, and only its own line breaks break lines."""
+        for i, part in enumerate(text.replace("\r\n", "\n").replace("\r", "\n").split("\n")):
+            if i:
+                if not self.line:
+                    self._start()
+                self.new_line()
+            if part:
+                if not self.line:
+                    self._start()
+                elif self.space:
+                    self.line.append(" ")
+                self.space = False
+                self.line.append(part)
+
     def write_lines(self, lines: list[str]) -> None:
         """Add lines as they are, below what is there."""
         self.new_line()
         for line in lines:
             self._start()
             self.line.append(line)
-            self.new_line(keep_empty=True)
+            self.new_line()
 
     def _start(self) -> None:
         if self.blank and self.lines:
@@ -140,20 +180,65 @@ class Page:
         self.line = ["  " * self.indent, self.mark] if self.mark or self.indent else [""]
         self.mark = ""
 
-    def new_line(self, blank: bool = False, keep_empty: bool = False) -> None:
+    def new_line(self, blank: bool = False) -> None:
         if self.line:
             self.lines.append("".join(self.line).rstrip())
         self.line, self.space, self.blank = [], False, self.blank or blank
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines, each column as wide as its widest cell."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], len(cell))
-    return ["  ".join([*(c.ljust(w) for c, w in zip(row[:-1], widths)), row[-1]]).rstrip() for row in rows if any(row)]
+class Table:
+    """Rows of a table's cells, each a text and the number of columns it spans."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[str, int]]] = []
+        self.column = 0
+        self.held: dict[int, int] = {}  # for how many more rows a cell from above holds a column
+
+    def start_row(self) -> None:
+        self._skip_held(to_end=True)
+        self.rows.append([])
+        self.column = 0
+
+    def add_cell(self, text: str, columns: int, rows: int) -> None:
+        self._skip_held()
+        self.rows[-1].append((text, columns))
+        if rows > 1:
+            self.held.update(dict.fromkeys(range(self.column, self.column + columns), rows - 1))
+        self.column += columns
+
+    def _skip_held(self, to_end: bool = False) -> None:
+        """Leave columns free that cells from above hold, here or in all the rest of the row."""
+        while self.held and (self.column in self.held or (to_end and self.column <= max(self.held))):
+            left = self.held.pop(self.column, 0) - 1
+            if left > 0:
+                self.held[self.column] = left
+            self.rows[-1].append(("", 1))
+            self.column += 1
+
+    def lines(self) -> list[str]:
+        """The rows as lines, each column as wide as its widest cell; a row's last cell needs no width."""
+        rows = []
+        for row in self.rows:
+            while row and not row[-1][0]:
+                row.pop()
+            if row:
+                rows.append(row)
+        widths = [0] * max((sum(columns for _, columns in row) for row in rows), default=0)
+        for several in (False, True):  # cells of several columns only need what those lack
+            for row in rows:
+                at = 0
+                for text, columns in row[:-1]:
+                    if several == (columns > 1):
+                        widths[at + columns - 1] += max(0, len(text) - sum(widths[at:at + columns]) - 2 * (columns - 1))
+                    at += columns
+        lines = []
+        for row in rows:
+            line, at = [], 0
+            for text, columns in row:
+                line.append(text.ljust(sum(widths[at:at + columns]) + 2 * (columns - 1)))
+                at += columns
+            lines.append("  ".join(line).rstrip())
+        return lines
 
 
 class Renderer:
@@ -163,24 +248,25 @@ class Renderer:
         self.pages, self.tables, self.lists = [Page()], [], []
 
     def render(self, root: Element) -> str:
-        walk = [(root, iter(root.children))]
+        walk = [(root, iter(root.children), True)]
         preformatted = 0
         while walk:
-            element, children = walk[-1]
+            element, children, visible = walk[-1]
             child = next(children, None)
             if child is None:
                 walk.pop()
                 preformatted -= element.tag in ("pre", "textarea")
                 self._leave(element)
             elif isinstance(child, str):
-                if preformatted and "\n" in child:
-                    self.pages[-1].write_lines(child.strip("\n").split("\n"))
-                else:
+                if preformatted and visible:
+                    first = element.tag in ("pre", "textarea") and child is element.children[0]
+                    self.pages[-1].write_preformatted(child.removeprefix("\n") if first else child)
+                elif visible:
                     self.pages[-1].write(child)
             elif not child.hidden:
                 self._enter(child)
                 preformatted += child.tag in ("pre", "textarea")
-                walk.append((child, iter(child.children)))
+                walk.append((child, iter(child.children), visible if child.visible is None else child.visible))
         self.pages[0].new_line()
         return "\n".join(self.pages[0].lines)
 
@@ -189,11 +275,12 @@ class Renderer:
         if e.tag in BLOCKS or e.tag == "br":
             page.new_line(e.tag in SPACED and not (e.tag in ("ul", "ol") and self.lists) and not page.mark)
         if e.tag == "table":
-            self.tables.append([])
+            self.tables.append(Table())
         elif e.tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].start_row()
         elif e.tag in ("td", "th") and self.tables:
-            self.tables[-1] = self.tables[-1] or [[]]
+            if not self.tables[-1].rows:
+                self.tables[-1].start_row()
             self.pages.append(Page())
         elif e.tag in ("ul", "ol"):
             page.indent += bool(self.lists)
@@ -208,11 +295,11 @@ class Renderer:
         if e.tag in ("td", "th") and self.tables:
             cell = self.pages.pop()
             cell.new_line()
-            self.tables[-1][-1].append(" ".join(line.strip() for line in cell.lines if line))
+            self.tables[-1].add_cell(" ".join(line.strip() for line in cell.lines if line), e.columns, e.rows)
         elif e.tag == "table":
-            rows = aligned(self.tables.pop())
-            if rows:
-                self.pages[-1].write_lines(rows)
+            lines = self.tables.pop().lines()
+            if lines:
+                self.pages[-1].write_lines(lines)
         elif e.tag in ("ul", "ol"):
             self.lists.pop()
             self.pages[-1].new_line()

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, scratch
 
 UNDETERMINED = "und"
 ORDERS = (5, 4, 3, 2, 1)
@@ -59,14 +59,15 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = 2000, max
         return LanguageModel((), {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
     share = F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(min(1.0, sample_per_language / sizes[k])))])
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-    words = cut_lineage(sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item"))
-                        .where(F.col("item") != "")
-                        .groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n")))
-    padded = F.concat(F.lit("_"), "item", F.lit("_"))
-    grams = (words.select("lang", "n", F.explode(F.flatten(F.array(*[_grams(padded, k) for k in ORDERS]))).alias("item"))
-             .groupBy("lang", "item").agg(F.sum("n").alias("n")))
-    return LanguageModel(languages, *_log_frequencies(words, languages, max_words, F.lit(0)),
-                         *_log_frequencies(grams, languages, max_grams, F.length("item")))
+    with scratch(labelled.sparkSession):
+        words = cut_lineage(sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item"))
+                            .where(F.col("item") != "")
+                            .groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n")))
+        padded = F.concat(F.lit("_"), "item", F.lit("_"))
+        grams = (words.select("lang", "n", F.explode(F.flatten(F.array(*[_grams(padded, k) for k in ORDERS]))).alias("item"))
+                 .groupBy("lang", "item").agg(F.sum("n").alias("n")))
+        return LanguageModel(languages, *_log_frequencies(words, languages, max_words, F.lit(0)),
+                             *_log_frequencies(grams, languages, max_grams, F.length("item")))
 
 
 def _grams(padded, k: int):

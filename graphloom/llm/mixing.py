@@ -12,17 +12,20 @@ sum to what is missing.  The place is found from sums over hash ranges and then
 inside the one range that holds it, so no source is ever sorted in one task.
 What the next document's size leaves open goes to a few unused documents whose
 sizes come nearest to it.
+
+The plan is a table with a row for each source, however many there are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.llm.hot_keys import join_counted
 from graphloom.llm.words import word_count
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 #: A source's hashes are first summed in 2 ** RANGE_BITS ranges.
 RANGE_BITS = 14
@@ -30,68 +33,69 @@ RANGE_BITS = 14
 FILLERS = 3
 
 
-@dataclass(frozen=True)
-class Share:
-    """A source (null included), its size and what the mix should take of it."""
-
-    source: str | None
-    size: int
-    target: float
-
-
-def water_fill(sizes: dict[str | None, int], weights: dict[str | None, float], budget: float,
-               max_epochs: float) -> list[Share]:
-    """Targets that sum to ``budget`` where the caps leave room for it."""
-    open_, targets, left = {s for s in sizes if sizes[s] > 0 and weights[s] > 0}, dict.fromkeys(sizes, 0.0), float(budget)
-    while open_:
-        total = sum(weights[s] for s in open_)
-        full = {s for s in open_ if left * weights[s] / total >= max_epochs * sizes[s]}
-        if not full:
-            targets |= {s: left * weights[s] / total for s in open_}
-            break
-        targets |= {s: float(max_epochs * sizes[s]) for s in full}
-        left = max(0.0, left - sum(targets[s] for s in full))
-        open_ -= full
-    return [Share(s, sizes[s], targets[s]) for s in sizes]
-
-
-def cyclic_weights(sources, cycle=(5, 2, 1)) -> dict[str | None, float]:
-    """Weights repeating over the sources in code point order, null last."""
-    ordered = sorted((s for s in sources if s is not None), key=lambda s: s.encode("utf-8", "surrogatepass"))
-    ordered += [None] * (None in sources)
-    return {s: float(cycle[i % len(cycle)]) for i, s in enumerate(ordered)}
-
-
-def plan_mix(sized: DataFrame, weights=cyclic_weights, budget: float = 1.0, max_epochs: int = 3,
-             max_sources: int = 100_000) -> dict:
-    """What to take of each source of ``source, size, place`` rows; see :func:`mix_counts`."""
-    found = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()
-    if len(found) > max_sources:
-        raise ValueError(f"more than {max_sources} sources")
-    sizes = {r["source"]: r["size"] for r in found}
-    shares = water_fill(sizes, weights(sizes), budget * sum(sizes.values()), max_epochs)
+def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
+    """``sources`` with a ``weight``, repeating over them in code point order, null last."""
+    # Sources are put in order in parts; each part is numbered on from the sizes of those before it.
+    order = F.col("source").asc_nulls_last()
+    parts = cut_lineage(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    before, offsets = 0, {}
+    for part, n in sorted(parts.groupBy("part").agg(F.count(F.lit(1))).collect()):
+        offsets[part], before = before, before + n
+    first = F.create_map(*[F.lit(x) for item in offsets.items() for x in item])[F.col("part")] if offsets else F.lit(0)
+    place = first + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    return parts.withColumn("weight", F.array(*[F.lit(float(w)) for w in cycle])[place % len(cycle)]).drop("part")
+
+
+def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """``sources`` (``source_size, weight``) with the ``target`` of each; targets sum to ``budget`` where the caps leave room for it.
+
+    All sources fill up to one level, their weight times which they take; those
+    that are full before stay at their cap.  Each round raises the level by what
+    full sources leave over.
+    """
+    cap, weight = F.col("source_size") * F.lit(float(max_epochs)), F.col("weight")
+    full_at = F.when((weight > 0) & (cap > 0), cap / weight)
+    level = -1.0
+    while True:
+        full = full_at <= level
+        taken, open_ = sources.agg(F.coalesce(F.sum(F.when(full, cap)), F.lit(0.0)), F.coalesce(F.sum(F.when(full_at > level, weight)), F.lit(0.0))).first()
+        higher = max(0.0, budget - taken) / open_ if open_ else level
+        if higher <= level:
+            return sources.withColumn("target", F.when(full_at.isNull(), 0.0).when(full, cap).otherwise(weight * level))
+        level = higher
+
+
+def plan_mix(sized: DataFrame, weights: Callable[[DataFrame], DataFrame] = cyclic_weights, budget: float = 1.0, max_epochs: int = 3) -> DataFrame:
+    """What to take of each source of ``source, size, place`` rows; see :func:`mix_counts`.
+
+    Columns: source, n (documents), source_size, target, rounds, last, added.
+    """
+    sources = cut_lineage(weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
     # Rounded before it is split, so that a target just below a whole round counts as one.
-    rounds = {s.source: divmod(round(s.target), s.size) if s.size else (0, 0) for s in shares}
-    missing = {s.source: rounds[s.source][1] for s in shares if s.size}
-    last = {r["source"]: (r["last"], r["taken"]) for r in _last_places(_with(sized, missing, "missing long")).collect()}
-    added: dict[str | None, list[int]] = {s: [] for s in sizes}
-    gaps = {s: (last[s][0] if s in last else None, n - (last[s][1] if s in last else 0)) for s, n in missing.items()}
+    words = F.rint("target").cast("long")
+    plan = cut_lineage(water_fill(sources, budget * total, max_epochs).select(
+        "source", "n", "source_size", "target", F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0).cast("int").alias("rounds"),
+        F.when(F.col("source_size") > 0, words % F.col("source_size")).otherwise(0).alias("missing")))
+    found = _last_places(join_counted(sized, plan.select("source", "n", "missing"), ["source"], "n")).withColumnRenamed("source", "_source")
+    plan = cut_lineage(plan.join(found, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+                       .withColumn("gap", F.col("missing") - F.coalesce("taken", F.lit(0))).withColumn("added", F.array().cast("array<long>")).drop("taken"))
     for _ in range(FILLERS):
-        for r in _nearest(_with(sized, gaps, "last long, gap long"), added).collect():
-            added[r["source"]].append(r["best"]["place"])
-            gaps[r["source"]] = (gaps[r["source"]][0], gaps[r["source"]][1] - r["best"]["size"])
-    return {s.source: (s.size, s.target, rounds[s.source][0], last.get(s.source, (None,))[0], added[s.source])
-            for s in shares}
+        best = _nearest(join_counted(sized, plan.select("source", "n", "last", "gap", "added"), ["source"], "n")).withColumnRenamed("source", "_source")
+        plan = cut_lineage(plan.join(best, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+            "source", "n", "source_size", "target", "rounds", "missing", "last", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
+            F.when(F.col("best").isNull(), F.col("added")).otherwise(F.array_append("added", F.col("best.place"))).alias("added")))
+    return plan.select("source", "n", "source_size", "target", "rounds", "last", "added")
 
 
-def _sized(docs: DataFrame, seed: int, *keep) -> DataFrame:
-    return (docs.select(*keep, "doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size"))
+def _sized(docs: DataFrame, seed: int, *others) -> DataFrame:
+    return (docs.select(*others, "doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size"))
             .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size")))
 
 
-def _planned(rows: DataFrame, plan: dict) -> DataFrame:
+def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Sized rows with source_size, target and copies."""
-    rows = _with(rows, plan, "source_size long, target double, rounds int, last long, added array<long>")
+    rows = join_counted(rows, plan, ["source"], "n")
     again = F.coalesce(F.col("place") <= F.col("last"), F.lit(False)) | F.array_contains("added", F.col("place"))
     return rows.withColumn("copies", F.col("rounds") + again.cast("int"))
 
@@ -100,32 +104,24 @@ def mix_counts(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for every row of ``docs``.
 
     ``size`` is the number of words (0 for null), and ``copies`` how often the
-    mix takes the document.  Options: ``weights`` maps the sources to their
-    weights, ``budget`` is the mix's size as a share of all words, ``max_epochs``
-    the most that is taken of a source, in times its size.  Sources are named
-    collections: more than ``max_sources`` of them is an error, as their list is
-    held on the driver.
+    mix takes the document.  Options: ``weights`` adds a ``weight`` to a table of
+    the sources and their ``source_size``, ``budget`` is the mix's size as a share
+    of all words, ``max_epochs`` the most that is taken of a source, in times its size.
 
     The same rows, seed and weights give the same copies.  Documents without
     words are taken as often as their source's whole rounds.  Rows of equal id
     and size are taken or left together.
     """
-    sized = cut_lineage(_sized(docs, seed))
-    return _planned(sized, plan_mix(sized, **options)).select("doc_id", "source", "size", "source_size", "target", "copies")
-
-
-def _with(rows: DataFrame, values: dict, schema: str) -> DataFrame:
-    """Rows of the sources in ``values``, with those values; at most ``max_sources`` short rows are broadcast."""
-    listed = [(s, *(v if isinstance(v, tuple) else (v,))) for s, v in values.items()]
-    table = rows.sparkSession.createDataFrame(listed, f"_source string, {schema}")
-    return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    with scratch(docs.sparkSession):
+        sized = cut_lineage(_sized(docs, seed))
+        return keep(_planned(sized, plan_mix(sized, **options)).select("doc_id", "source", "size", "source_size", "target", "copies"))
 
 
-def _nearest(rows: DataFrame, added: dict) -> DataFrame:
-    """For each source, the unused document whose size comes nearest to the gap, if taking it narrows the gap."""
+def _nearest(rows: DataFrame) -> DataFrame:
+    """``source, best``: the unused document whose size comes nearest to the source's gap, if taking it narrows the gap."""
     off = F.abs(F.col("gap") - F.col("size"))
     unused = (F.col("last").isNull() | (F.col("place") > F.col("last"))) & ~F.array_contains("added", F.col("place"))
-    return (_with(rows, {s: (a,) for s, a in added.items()}, "added array<long>").where(unused & (F.col("size") > 0))
+    return (rows.where(unused & (F.col("size") > 0))
             .groupBy("source", "gap", "place").agg(F.sum("size").alias("size")).where(off < F.abs("gap"))
             .groupBy("source").agg(F.min(F.struct(off.alias("off"), "place", "size")).alias("best")))
 
@@ -141,7 +137,7 @@ def _last_places(rows: DataFrame) -> DataFrame:
               .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
               .where((F.col("before") <= F.col("missing")) & (F.col("before") + F.col("size") > F.col("missing")))
               .select(F.col("source").alias("_source"), F.col("range").alias("_range"), "before"))
-    inside = rows.join(F.broadcast(ranges), F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
+    inside = rows.join(ranges, F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
     so_far = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     fits = F.col("taken") <= F.col("missing")
     return inside.withColumn("taken", F.col("before") + F.sum("size").over(so_far)).groupBy("source").agg(
@@ -158,9 +154,10 @@ def mixture_report(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, with the same columns.
 
-    Options as in :func:`mix_counts`.  Texts stay where they are: only the short
-    plan of the sources is sent to them.
+    Options as in :func:`mix_counts`.  Texts stay where they are unless there are
+    very many sources: only the short plan of the sources is sent to them.
     """
-    plan = plan_mix(cut_lineage(_sized(docs, seed)), **options)
+    with scratch(docs.sparkSession):
+        plan = keep(plan_mix(cut_lineage(_sized(docs, seed)), **options))
     rows = _planned(_sized(docs, seed, F.struct(*docs.columns).alias("row")), plan).where(F.col("copies") > 0)
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -8,6 +8,10 @@ thresholds come from its own quantiles: a document is an outlier where a
 measure lies further above the group's upper quartile (or, for word length,
 outside both quartiles) than ``SPREADS`` times the distance between quartiles.
 The thresholds are then joined to the documents they belong to.
+
+Quartiles of a few documents say little: of three, the worst is its own upper
+quartile.  A group of fewer than ``LEAST_GROUP`` documents therefore goes by the
+merged sketches of its language, and a language as small by those of all.
 """
 
 from __future__ import annotations
@@ -18,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.llm.words import SPACE_CHARACTERS, SPACES, text_or_empty
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 SYMBOLS = "#*$%&|<>"
 ACCURACY = 0.01
 SPREADS = 6.0
+#: Documents that a group needs for thresholds of its own.
+LEAST_GROUP = 40
 #: Measures compared within a group, and the least distance between quartiles assumed for each:
 #: a group where nearly all texts agree must not turn tiny differences into outliers.
 LEAST_SPREAD = {"symbol_share": 0.01, "shout_share": 0.02, "dup_line_share": 0.04, "repeat_share": 0.04, "word_length": 0.3}
@@ -89,16 +95,38 @@ def quantiles(sketches: DataFrame, *group: str, points: tuple[float, ...] = (0.2
         *[F.min(F.when(F.col("upto") >= p * F.col("total"), F.col("value"))).alias(f"q{i}") for i, p in enumerate(points)])
 
 
-def judge(measured: DataFrame, *group: str) -> DataFrame:
-    """``measured`` with base_failed and kept, thresholds taken from the rows that pass the base rules."""
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = measured.withColumn("base_failed", failed)
+def thresholds(sketches: DataFrame, *group: str) -> DataFrame:
+    """``group..., n`` (documents) with the most, and for word length the least, that each measure may be in a group."""
     least = F.create_map(*[F.lit(x) for item in LEAST_SPREAD.items() for x in item])[F.col("measure")]
     spread = SPREADS * F.greatest(F.col("q1") - F.col("q0"), least)
-    limits = (quantiles(sketch(rows.where(~F.col("base_failed")), *group), *group)
+    size = sketches.where(F.col("measure") == "word_length").groupBy(*group).agg(F.sum("n").alias("n"))
+    limits = (quantiles(sketches.groupBy(*group, "measure", "bucket").agg(F.sum("n").alias("n")), *group)
               .groupBy(*[F.col(g).alias(f"_{g}") for g in group])
               .agg(*[F.max(F.when(F.col("measure") == m, F.col("q1") + spread)).alias(f"_most_{m}") for m in LEAST_SPREAD],
                    F.max(F.when(F.col("measure") == "word_length", F.col("q0") - spread)).alias("_least_word_length")))
+    return size.join(limits, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]).drop(*group)
+
+
+def judge(measured: DataFrame, *group: str, least_group: int = LEAST_GROUP) -> DataFrame:
+    """``measured`` with base_failed and kept, thresholds taken from the rows that pass the base rules.
+
+    A group with fewer such rows than ``least_group`` goes by the thresholds of
+    the wider group without its last column, and so on up to all rows.
+    """
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rows = measured.withColumn("base_failed", failed)
+    # All rows are one group by a column that is the same everywhere.
+    sketches = cut_lineage(sketch(rows.where(~F.col("base_failed")).withColumn("all", F.lit(1)), "all", *group))
+    levels = ["all", *group]
+    limits = thresholds(sketches, *levels)
+    names = [c for c in limits.columns if c.startswith(("_most", "_least"))]
+    for width in range(len(levels) - 1, 0, -1):
+        wider = thresholds(sketches, *levels[:width]).withColumnsRenamed({c: f"wider{c}" for c in ["n", *names]} | {f"_{g}": f"wider_{g}" for g in levels})
+        limits = limits.join(wider, [F.col(f"_{g}").eqNullSafe(F.col(f"wider_{g}")) for g in levels[:width]])
+        small = F.col("n") < least_group
+        limits = limits.select(*[f"_{g}" for g in levels], F.when(small, F.col("widern")).otherwise(F.col("n")).alias("n"),
+                               *[F.when(small, F.col(f"wider{c}")).otherwise(F.col(c)).alias(c) for c in names])
+    limits = limits.drop("_all", "n")
     same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]
     inside = F.col("_least_word_length") <= _shares()["word_length"]
     for name, share in _shares().items():
@@ -116,6 +144,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     words, or over 30% repeated words) and kept.  A null text counts as empty.
     Rows with a null language or source form groups of their own.
     """
-    measured = cut_lineage(measure(docs, "doc_id", "lang", "source"))
-    return judge(measured, "lang", "source").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    with scratch(docs.sparkSession):
+        measured = cut_lineage(measure(docs, "doc_id", "lang", "source"))
+        return keep(judge(measured, "lang", "source").select(
+            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.llm.hashing import scrambled
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 SPAN = 100
 ANCHOR = 50
@@ -150,7 +150,10 @@ def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, run``: runs of windows that start earlier too, as first byte * 128 + number of windows."""
+    """``doc_id, run``: runs of windows that start earlier too, as first byte * 128 + number of windows.
+
+    Reads a table of the open :func:`scratch`.
+    """
     schema = f"anchor long, content long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, run long"
     place = F.struct("doc_id", "run")
     same, anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
@@ -175,7 +178,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     whole.  Rows that repeat an id count as the same document; rows without an
     id lose nothing.
     """
-    repeats = find_repeats(docs).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    with scratch(docs.sparkSession):
+        repeats = keep(find_repeats(docs).groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
     kept = "kept binary" if with_text else ""
     fields = ["n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text
     cut = F.pandas_udf(lambda t, r: _without(t, r)[fields], ", ".join(

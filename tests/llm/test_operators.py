@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from graphloom.llm.hot_keys import join_counted
 from graphloom.llm import bpe_codec, exact_dedup, html_text, language_id, mixing, near_dedup, quality_rules, repeated_spans, token_counts, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -134,13 +136,63 @@ def test_mix_reaches_targets(docs, spark):
 
 def test_weights_like_sizes_take_every_document_once(docs):
     # With this factor, rounding puts a target just below its source's size.
-    rows = mixing.mix_counts(docs, weights=lambda sizes: {s: n * 0.1 for s, n in sizes.items()}).collect()
+    rows = mixing.mix_counts(docs, weights=lambda sources: sources.withColumn("weight", F.col("source_size") * 0.1)).collect()
     assert {r["copies"] for r in rows if r["size"]} == {1}
 
 
-def test_water_filling():
-    shares = {s.source: s.target for s in mixing.water_fill({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 210, 3)}
-    assert shares == pytest.approx({"a": 30, "b": 120, "c": 60})
+def test_water_filling(spark):
+    sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), ("none", 0, 9.0), ("idle", 50, 0.0)],
+                                    "source string, source_size long, weight double")
+    shares = {r["source"]: r["target"] for r in mixing.water_fill(sources, 210, 3).collect()}
+    assert shares == pytest.approx({"a": 30, "b": 120, "c": 60, "none": 0, "idle": 0})
+    assert {r["source"]: r["target"] for r in mixing.water_fill(sources, 10 ** 6, 3).collect()} == {"a": 30, "b": 300, "c": 300, "none": 0, "idle": 0}
+
+
+def _plain_mix(sized):
+    """Copies of each document, from ``doc_id, source, size, place`` rows, one source after the other."""
+    sources = sorted({r["source"] for r in sized}, key=lambda s: (s is None, (s or "").encode()))
+    sizes = {s: sum(r["size"] for r in sized if r["source"] == s) for s in sources}
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sources)}
+    targets, open_, left = dict.fromkeys(sources, 0.0), {s for s in sources if sizes[s]}, sum(sizes.values())
+    while open_:
+        level = left / sum(weights[s] for s in open_)
+        full = {s for s in open_ if weights[s] * level >= 3 * sizes[s]}
+        targets |= {s: 3 * sizes[s] if s in full else weights[s] * level for s in open_}
+        left -= sum(targets[s] for s in full)
+        open_ = open_ - full if full else set()
+    copies = {}
+    for s in sources:
+        own = sorted((r for r in sized if r["source"] == s), key=lambda r: r["place"])
+        rounds, missing = divmod(round(targets[s]), sizes[s]) if sizes[s] else (0, 0)
+        copies |= {r["doc_id"]: rounds for r in own}
+        again = []
+        for r in own if missing else ():
+            if r["size"] > missing:
+                break
+            again.append(r["doc_id"])
+            missing -= r["size"]
+        for _ in range(3):
+            rest = [r for r in own if r["doc_id"] not in again and r["size"] and abs(missing - r["size"]) < abs(missing)]
+            if rest:
+                best = min(rest, key=lambda r: (abs(missing - r["size"]), r["place"]))
+                again.append(best["doc_id"])
+                missing -= best["size"]
+        for i in again:
+            copies[i] += 1
+    return copies, targets
+
+
+@pytest.mark.parametrize("few_rows", [0, 100_000])
+def test_mix_of_many_small_sources(spark, monkeypatch, few_rows):
+    # With 0, no plan is short enough to be sent to every task.
+    monkeypatch.setattr(mixing, "join_counted", lambda *a: join_counted(*a, few_rows=few_rows))
+    rng = random.Random(8)
+    rows = [(i, " ".join(["w"] * rng.randint(0, 40)), f"source {rng.randint(0, 60) ** 2 // 60}" if i % 9 else None) for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    copies, targets = _plain_mix(mixing._sized(docs, 17).collect())
+    got = mixing.mix_counts(docs).collect()
+    assert {r["doc_id"]: r["copies"] for r in got} == copies and len(targets) > 30
+    assert all(r["target"] == pytest.approx(targets[r["source"]]) for r in got)
 
 
 def test_quality(docs, texts):
@@ -154,6 +206,45 @@ def test_quality(docs, texts):
         assert r["base_failed"] == (len(words) < 20 or 100 * len(inside) > 30 * len(words)) and not (r["base_failed"] and r["kept"])
 
 
+def _plain_verdicts(measured, least_group):
+    """Which measured rows are kept, with quartiles from sorted lists of values rounded as sketches do."""
+    shares = lambda r: {"symbol_share": r["n_symbols"] / max(r["word_chars"], 1), "shout_share": r["n_shouts"] / max(r["n_words"], 1),
+                        "dup_line_share": r["n_dup_lines"] / max(r["n_words"], 1), "repeat_share": r["n_repeat_words"] / max(r["n_words"], 1),
+                        "word_length": r["word_chars"] / max(r["n_words"], 1)}
+    base = math.log1p(2 * quality_rules.ACCURACY)
+    rounded = lambda v: math.exp((math.ceil(math.log(v) / base) - 0.5) * base) if v > 0 else 0.0
+    good = [r for r in measured if r["n_words"] >= 20 and 100 * r["n_repeat_words"] <= 30 * r["n_words"]]
+    kept = set()
+    for r in good:
+        for group in (("lang", "source"), ("lang",), ()):
+            peers = [p for p in good if all(p[g] == r[g] for g in group)]
+            if len(peers) >= least_group:
+                break
+        inside = True
+        for name, value in shares(r).items():
+            values = sorted(rounded(shares(p)[name]) for p in peers)
+            low, high = values[math.ceil(0.25 * len(values)) - 1], values[math.ceil(0.75 * len(values)) - 1]
+            spread = quality_rules.SPREADS * max(high - low, quality_rules.LEAST_SPREAD[name])
+            inside &= value <= high + spread and (name != "word_length" or value >= low - spread)
+        if inside:
+            kept.add(r["doc_id"])
+    return kept
+
+
+def test_small_groups_go_by_their_language(spark):
+    rng = random.Random(4)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(25, 60)))
+    junk = lambda: " ".join(rng.choice(["#$%", "wow!!!", "***", "ok!"]) + rng.choice("abcdefgh") for _ in range(40))
+    # Made-up groups: large ones, and some of one to three documents, of which some are junk.
+    rows = [(prose(), "en", "large") for _ in range(60)] + [(junk(), "en", "large")] + [(prose(), "fr", f"s{i % 9}") for i in range(20)]
+    rows += [(junk(), "en", "one"), (prose(), "en", "two"), (junk(), "en", "two"), (junk(), "fr", "three"), (prose(), None, None), (junk(), None, None)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    measured = quality_rules.measure(docs, "doc_id", "lang", "source")
+    got = {r["doc_id"] for r in quality_rules.quality_verdicts(docs).collect() if r["kept"]}
+    assert got == _plain_verdicts(measured.collect(), quality_rules.LEAST_GROUP)
+    assert not any("#$%" in rows[i][0] for i in got) and len(got) > 70
+
+
 def test_language(spark):
     # Made-up sentences in two languages.
     en, fr = "the cat and the dog sat on the mat", "le chat et le chien sont dans la maison"
@@ -200,6 +291,6 @@ def test_content_ends_an_open_head(content):
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    for job in (exact_dedup.find_copies, exact_dedup.drop_copies, near_dedup.near_duplicates, repeated_spans.remove_repeats,
+    for job in (mixing.mix_counts, exact_dedup.find_copies, exact_dedup.drop_copies, near_dedup.near_duplicates, repeated_spans.remove_repeats,
                 mixing.mixture_report, quality_rules.quality_verdicts, language_id.predict_languages):
         assert job(none).count() == 0
