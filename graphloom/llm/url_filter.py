@@ -51,15 +51,15 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url", f
     one value: it holds list changes, whose number doesn't grow with the captures.
     """
     kept = [c for c in captures.columns if c.lower() not in ("host", "categories", "blocked")]
-    rows = captures.select(*kept, host_of(url).alias("host"))
+    rows = captures.select(F.struct(*kept).alias("row"), host_of(url).alias("host"), F.col(fetched_at).alias("at"))
     hosts = rows.select("host").where(F.col("host").isNotNull()).distinct()
     labels = F.split("host", r"\.")
     above = hosts.select("host", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
         F.slice(labels, i, F.size(labels)), "."))).alias("domain"))
     histories = (above.join(validity_intervals(changes), "domain")
-                 .groupBy("host").agg(F.collect_set(F.struct("category", "since", "until")).alias("_entries")))
-    at = F.col(fetched_at)
-    active = F.filter("_entries", lambda e: (e["since"] <= at) & (e["until"].isNull() | (at < e["until"])))
+                 .groupBy("host").agg(F.collect_set(F.struct("category", "since", "until")).alias("entries")))
+    at = F.col("at")
+    active = F.filter("entries", lambda e: (e["since"] <= at) & (e["until"].isNull() | (at < e["until"])))
     found = F.coalesce(F.array_sort(F.array_distinct(F.transform(active, lambda e: e["category"]))), F.array().cast("array<string>"))
-    return (rows.join(histories, "host", "left").select(*[rows[c] for c in kept], "host", found.alias("categories"))
+    return (rows.join(histories, "host", "left").select("row.*", "host", found.alias("categories"))
             .withColumn("blocked", F.size("categories") > 0))

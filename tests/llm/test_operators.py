@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
 import re
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -249,14 +251,53 @@ def test_language(spark):
     # Made-up sentences in two languages.
     en, fr = "the cat and the dog sat on the mat", "le chat et le chien sont dans la maison"
     learnt = spark.createDataFrame([(en, "en"), (fr, "fr"), (None, "en"), (en, None)], "text string, lang string")
-    rows = spark.createDataFrame([(1, "The dogs sat", "x"), (2, "chiens dans une maison", "x"), (3, None, "x"), (4, "12 ½ ?!", "x")],
-                                 "doc_id long, text string, score string")
+    rows = spark.createDataFrame([(1, "The dogs sat", "x", "y"), (2, "chiens dans une maison", "x", "y"), (3, None, "x", "y"), (4, "12 ½ ?!", "x", "y")],
+                                 "doc_id long, text string, score string, _found string")
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(rows, language_id.fit_language_model(learnt)).collect()}
     assert got == {1: "en", 2: "fr", 3: "und", 4: "und"}
+    assert language_id.identify_language(rows, language_id.fit_language_model(learnt)).columns == ["doc_id", "text", "_found", "lang_pred", "score"]
     nothing = language_id.fit_language_model(learnt.limit(0))
     assert {r["lang_pred"] for r in language_id.identify_language(rows, nothing).collect()} == {"und"}
 
 
+def _plain_language(text, learnt):
+    """The language with the highest sum of log frequencies, from plain counts over all learnt texts."""
+    letters = lambda t: re.findall(r"[^\W\d_]+", t.lower())
+    grams = lambda w, k: {f"_{w}_"[i:i + k] for i in range(len(w) + 3 - k)}
+    langs = sorted({lang for _, lang in learnt})
+    counts = {lang: Counter(w for t, la in learnt if la == lang for w in letters(t)) for lang in langs}
+    pieces = {(lang, k): Counter() for lang in langs for k in language_id.ORDERS}
+    for (lang, k), found in pieces.items():
+        for w, n in counts[lang].items():
+            found.update(dict.fromkeys(grams(w, k), n))
+    share = lambda found, item: math.log((found[item] or 0.5) / sum(found.values()))
+    total = dict.fromkeys(langs, 0.0)
+    for w in letters(text):
+        if any(counts[lang][w] for lang in langs):
+            scores = {lang: share(counts[lang], w) for lang in langs}
+        else:
+            k, known = next((k, known) for k in language_id.ORDERS if (known := [
+                g for i in range(len(w) + 3 - k) if any(pieces[lang, k][g := f"_{w}_"[i:i + k]] for lang in langs)]))
+            scores = {lang: sum(share(pieces[lang, k], g) for g in known) / len(known) for lang in langs}
+        total = {lang: total[lang] + scores[lang] for lang in langs}
+    best = max(langs, key=total.get)
+    return best, 1 / sum(math.exp(total[lang] - total[best]) for lang in langs)
+
+
+def test_language_equals_plain_counts(spark):
+    rng = random.Random(12)
+    # Made-up languages: each draws its syllables from a set of its own that overlaps with others.
+    syllables = ["".join(p) for p in itertools.product("bdfgklmnprst", "aeiou")]
+    own = {f"l{i}": rng.sample(syllables, 14) for i in range(6)}
+    text = lambda lang: " ".join("".join(rng.choices(own[lang], k=rng.randint(1, 3))) for _ in range(rng.randint(2, 12)))
+    learnt = [(text(lang), lang) for lang in own for _ in range(30)]
+    asked = [(i, text(rng.choice(list(own)))) for i in range(150)]
+    model = language_id.fit_language_model(spark.createDataFrame(learnt, "text string, lang string"))
+    for r in language_id.identify_language(spark.createDataFrame(asked, "doc_id long, text string"), model).collect():
+        lang, score = _plain_language(r["text"], learnt)
+        assert r["lang_pred"] == lang and r["score"] == pytest.approx(score, rel=1e-3)
+
+
 def test_unlabelled_documents_stay(spark, docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, unlabelled, "")
@@ -270,7 +311,8 @@ def test_url_lists_as_of_fetch_time(spark):
                                     "domain string, category string, action string, at string").withColumn("changed_at", F.to_timestamp("at"))
     rows = [(1, "http://www.bad.example/x", "2026-01-09"), (2, "https://u@a.BAD.example:80/", "2026-01-10"), (3, "//bad.example", "2026-02-10"),
             (4, "http://bad.example?q", "2026-04-01"), (5, "http://notbad.example/", "2026-04-01"), (6, None, "2026-04-01"), (7, "http://bad.example", None)]
-    captures = spark.createDataFrame(rows, "page_id long, url string, t string").withColumn("fetched_at", F.to_timestamp("t"))
+    captures = (spark.createDataFrame(rows, "page_id long, url string, t string")
+                .withColumns({"fetched_at": F.to_timestamp("t"), "_entries": F.lit(1), "domain": F.lit("clash")}))
     got = {r["page_id"] for r in url_filter.filter_captures(captures, changes).where("blocked").collect()}
     assert got == {2, 4}
 
