@@ -47,7 +47,7 @@ _SLICE = 256
 
 @dataclass(frozen=True)
 class VectorCodes:
-    """``codes``: the vectors' rows with ``code`` (an entry for each part) and ``error``; ``codebooks``: part, entry, position."""
+    """``codes``: the vectors' rows with ``code`` (an entry for each part) and ``error`` in place of the vector; ``codebooks``: part, entry, position."""
 
     codes: DataFrame
     codebooks: np.ndarray
@@ -125,7 +125,7 @@ def _assigned(vectors: DataFrame, codebooks: np.ndarray, before: np.ndarray | No
             codes = pa.ListArray.from_arrays(np.arange(0, code.size + 1, parts, dtype=np.int32), code.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("whole"), codes, pa.array(sum(e for _, e in found))], names)
 
-    return vectors.mapInArrow(assign, f"{schema}, whole array<long>, code array<int>, error long")
+    return vectors.mapInArrow(assign, f"{schema}, whole array<int>, code array<int>, error long")
 
 
 def _updated(assigned: DataFrame, codebooks: np.ndarray) -> np.ndarray:
@@ -153,11 +153,11 @@ def _updated(assigned: DataFrame, codebooks: np.ndarray) -> np.ndarray:
 
 
 def whole_vectors(vectors: DataFrame, embedding: str, limit: int) -> DataFrame:
-    """``row, whole``: the rows that have a usable vector, with its components times ``SCALE`` rounded down."""
+    """``row, whole``: the other columns of the rows that have a usable vector, and its components times ``SCALE`` rounded down."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     usable = vectors.where(F.col(embedding).isNotNull() & F.forall(embedding, finite))
-    scaled = lambda x: F.greatest(F.least(F.floor(x.cast("double") * SCALE), F.lit(limit)), F.lit(-limit)).cast("long")
-    return usable.select(F.struct(*[c for c in vectors.columns if c.lower() not in ("code", "error")]).alias("row"),
+    scaled = lambda x: F.greatest(F.least(F.floor(x.cast("double") * SCALE), F.lit(limit)), F.lit(-limit)).cast("int")
+    return usable.select(F.struct(*[c for c in vectors.columns if c.lower() not in (embedding.lower(), "code", "error")]).alias("row"),
                          F.transform(embedding, scaled).alias("whole"))
 
 

@@ -36,7 +36,7 @@ def test_codes_equal_plain_k_means(spark, parts, entries, scale, groups):
     found = vector_codes.compress_vectors(spark.createDataFrame(rows + odd, SCHEMA).repartition(5), parts, entries, 4)
     expected, books = _plain(rows, parts, entries, 4)
     assert {r["vec_id"]: (r["code"], r["error"]) for r in found.codes.collect()} == expected
-    assert (found.codebooks == books).all() and found.codes.columns == ["vec_id", "embedding", "label", "code", "error"]
+    assert (found.codebooks == books).all() and found.codes.columns == ["vec_id", "label", "code", "error"]
 
 
 def test_few_vectors_and_none(spark):
