@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps,
 with the columns of ``documents``; the last returns token ids.  :func:`run`
 writes each stage's result to the checkpoint folder as Parquet and reads it
-back for the next.
+back for the next; only the last result is left when it ends.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from graphloom.llm.language_id import UNDETERMINED, fit_language_model, held_out
 from graphloom.llm.mixing import mix_documents
 from graphloom.llm.near_dedup import drop_near_duplicates
 from graphloom.llm.queries import tokenizer_file
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, keep, scratch
 
 #: The least share of the winning language with which a document stays.
 LEAST_SCORE = 0.5
@@ -65,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a store."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch(spark):
+        for _, stage in earlier:
+            docs = cut_lineage(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
