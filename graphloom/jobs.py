@@ -71,6 +71,9 @@ JOBS = {
     "category_rank_rollup": host_structure.category_rank_rollup,
     "strong_component_map": host_structure.strong_component_map,
     "link_trusses": host_structure.link_trusses,
+    "host_closeness": host_structure.host_closeness,
+    "monthly_host_ranks": host_structure.monthly_host_ranks,
+    "refreshed_host_ranks": host_structure.refreshed_host_ranks,
     "named_tables_pagerank": host_graph.named_tables_pagerank,
     "document_graph_write_back": documents.document_graph_write_back,
     "shortest_routes": requests.shortest_routes,

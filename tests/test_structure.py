@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.jobs import JOBS
+from graphloom.operators.closeness import harmonic_closeness
 from graphloom.operators.communities import label_communities
 from graphloom.operators.condensation import condense, levels, regions
 from graphloom.operators.graph import Graph
 from graphloom.operators.hierarchy import roll_up
 from graphloom.operators.landmarks import distance_bounds, landmark_index, most_linked
+from graphloom.operators.rank_upkeep import refresh_ranks
 from graphloom.operators.routes import shortest_routes
 from graphloom.operators.trusses import link_trusses
 from tests import graphs as T
@@ -166,3 +168,43 @@ def test_documents_are_stored_as_vertices(spark, data_dir, out_dir):
         rows = JOBS["document_graph_write_back"](spark, store, out_dir=out_dir).collect()
         assert len(rows) == len(labels)
         assert {r["vertex_id"]: r["comp"] for r in rows} == {v: {"ConnectedComponents": {"result": ("number", str(c))}} for v, c in labels.items()}
+
+
+def test_closeness(spark, edges):
+    g = _graph(spark, edges)
+    exact = dict.fromkeys(T.vertices_of(edges, (ALONE,)), 0.0)
+    for v in exact:
+        for w, hops in T.model_hops(edges, v).items():
+            exact[w] += 1 / hops if hops else 0
+    got = dict(harmonic_closeness(g.vertices, g.edges).collect())
+    assert got == {v: pytest.approx(c, rel=0.03) for v, c in exact.items()} and got[ALONE] == 0
+
+
+def test_ranks_after_changes(spark, edges):
+    """Edges come and go, a vertex appears with them, and one disappears."""
+    gone = edges[0][0]
+    changed = [e for e in edges[3:] if gone not in e] + [(5, edges[-1][1]), (edges[-1][0], 5), (edges[9][1], edges[7][0])]
+    old, new = _graph(spark, edges), _graph(spark, changed)
+    before = spark.createDataFrame(list(T.model_pagerank(T.vertices_of(edges, (ALONE,)), edges, tol=1e-9).items()), "id long, rank double")
+    got = dict(refresh_ranks(before, new.vertices, old.edges, new.edges, 5e-5).collect())
+    assert got == {v: pytest.approx(r, rel=1e-4) for v, r in T.model_pagerank(T.vertices_of(changed, (ALONE,)), changed, tol=1e-9).items()}
+    with pytest.raises(RuntimeError, match="settle"):
+        refresh_ranks(before, new.vertices, old.edges, new.edges, max_rounds=1)
+
+
+def test_monthly_ranks(spark, tmp_path):
+    times = ["2025-12-31 23:59:59", "2026-01-01 00:00:00", "2026-01-20 10:00:00", "2026-04-30 23:30:00", "2026-05-01 00:00:00"]
+    rows = [(1, 2, times[0]), (2, 3, times[1]), (2, 3, times[2]), (3, 3, times[2]), (3, 1, times[3]), (2, 1, times[4]), (4, 2, times[4])]
+    spark.createDataFrame(rows, "fromv long, tov long, t string").withColumn("seen_at", F.to_timestamp("t")).write.parquet(f"{tmp_path}/graph_edges.parquet")
+    spark.createDataFrame([(1,), (9,)], "vertex_id long").write.parquet(f"{tmp_path}/graph_vertices.parquet")
+    expected = {}
+    for month, seen in (("2025-12-01", rows[:1]), ("2026-01-01", rows[:4]), ("2026-04-01", rows[4:5]), ("2026-05-01", rows[4:])):
+        for v, r in T.model_pagerank([1, 2, 3, 4, 9], [e[:2] for e in seen], tol=1e-9).items():
+            expected[month, v] = pytest.approx(r, rel=1e-4)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {(str(r["month"]), r["id"]): r["rank"] for r in JOBS["monthly_host_ranks"](spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == expected
