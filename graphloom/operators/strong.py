@@ -32,7 +32,7 @@ from graphloom.operators.paths import hop_distances, reversed_edges
 from graphloom.session import cut_lineage, keep, scratch
 
 
-def _forward_colours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def _forward_colours(vertices: DataFrame, edges: DataFrame, max_steps: int | None) -> DataFrame:
     """``id, colour``: the first by ``(hash, id)`` of the vertices that reach each vertex.
 
     Minimum-label propagation along the edges; only vertices whose colour
@@ -40,26 +40,24 @@ def _forward_colours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     adj = build_adjacency(edges)
     try:
-        colour = cut_lineage(with_salts(adj, vertices.select("id"))
-                             .select("id", F.struct(F.xxhash64("id").alias("hash"), "id").alias("colour"), "salts"))
-        frontier = colour
-        while True:
-            offers = (expand(adj, frontier.withColumnRenamed("colour", "key"), ["key"])
-                      .groupBy(F.col("dst").alias("id"), F.col("dst_salts").alias("salts"))
-                      .agg(F.min("key").alias("offer")))
-            better = cut_lineage(offers.join(colour.select("id", "colour"), "id")
-                                 .where(F.col("offer") < F.col("colour"))
-                                 .select("id", F.col("offer").alias("colour"), "salts"))
-            if better.isEmpty():
-                return colour.select("id", F.col("colour.id").alias("colour"))
-            colour = cut_lineage(colour.join(better.select("id", F.col("colour").alias("better")), "id", "left")
-                                 .select("id", F.coalesce("better", "colour").alias("colour"), "salts"))
-            frontier = better
+        state = cut_lineage(with_salts(adj, vertices.select("id"))
+                            .select("id", "salts", F.struct(F.xxhash64("id").alias("hash"), "id").alias("colour"), F.lit(True).alias("changed")))
+        steps = 0
+        while not state.where("changed").isEmpty():
+            steps += 1
+            if max_steps is not None and steps > max_steps:
+                raise RuntimeError(f"strong components need more than {max_steps} steps in a round")
+            offers = (expand(adj, state.where("changed").withColumnRenamed("colour", "offer"), ["offer"])
+                      .groupBy(F.col("dst").alias("id")).agg(F.min("offer").alias("offer")))
+            better = F.coalesce(F.col("offer") < F.col("colour"), F.lit(False))
+            state = cut_lineage(state.drop("changed").join(offers, "id", "left")
+                                .select("id", "salts", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("changed")))
+        return state.select("id", F.col("colour.id").alias("colour"))
     finally:
         adj.release()
 
 
-def _backward_close(colour: DataFrame, edges: DataFrame) -> DataFrame:
+def _backward_close(colour: DataFrame, edges: DataFrame, max_steps: int | None) -> DataFrame:
     """``id, component`` for the vertices that reach the root of their colour.
 
     A colour's root is the vertex whose colour is its own id.  Walking the
@@ -71,12 +69,16 @@ def _backward_close(colour: DataFrame, edges: DataFrame) -> DataFrame:
             .where(F.col("cs") == F.col("cd"))
             .select("src", "dst"))
     roots = colour.where(F.col("id") == F.col("colour")).select(F.col("id").alias("key"), "id")
-    found = hop_distances(reversed_edges(same), roots)
+    found = hop_distances(reversed_edges(same), roots, max_hops=max_steps)
     return found.select("id", F.col("key").alias("component"))
 
 
-def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """``id, component``: the lowest id of each vertex's strong component."""
+def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int | None = None, max_steps: int | None = None) -> DataFrame:
+    """``id, component``: the lowest id of each vertex's strong component.
+
+    Needing more than ``max_rounds`` rounds, or ``max_steps`` steps to colour or
+    to walk back within one, is an error.
+    """
     with scratch(vertex_ids.sparkSession):
         e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
         alive = cut_lineage(vertex_ids.select("id").distinct())
@@ -97,8 +99,8 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int |
             rounds += 1
             if max_rounds is not None and rounds > max_rounds:
                 raise RuntimeError(f"strong components did not converge in {max_rounds} rounds")
-            colour = _forward_colours(alive, e)
-            found = _backward_close(colour, e)
+            colour = _forward_colours(alive, e, max_steps)
+            found = _backward_close(colour, e, max_steps)
             done.append(found)
             alive = cut_lineage(alive.join(found, "id", "left_anti"))
             kept = colour.join(found, "id", "left_anti")
