@@ -26,7 +26,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.adjacency import Adjacency, build_adjacency, expand
@@ -90,26 +90,25 @@ def _sum_parts(parts: list[DataFrame]) -> DataFrame:
     return union.groupBy("run", "id").agg(F.sum("delta").alias("delta"))
 
 
-def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, tolerances: list[float],
+def pagerank_runs(vertex_ids: DataFrame, edges: DataFrame, tolerances: DataFrame | list[float],
                   reset_prob: float = RESET_PROB, max_rounds: int | None = None) -> DataFrame:
     """Unnormalized PageRank for several tolerances in one pass: ``tol, id, rank``.
 
     Every vertex of every run starts with ``rank = delta = reset_prob``; the
-    runs share the persisted edges and each round's shuffles.  ``tolerances``
-    are job parameters (a short list), so each vertex row is expanded into one
-    row per run with ``explode`` over a literal array.
+    runs share the persisted edges and each round's shuffles.  ``tolerances`` is
+    a list, or a table with a column ``tol`` that may have any number of rows.
     """
-    tols = sorted({float(t) for t in tolerances})
-    if not tols:
-        spark = vertex_ids.sparkSession
-        return spark.createDataFrame([], "tol double, id long, rank double")
+    spark = vertex_ids.sparkSession
+    if not isinstance(tolerances, DataFrame):
+        tolerances = spark.createDataFrame([(float(t),) for t in tolerances], "tol double")
     adj = build_adjacency(edges)
     try:
-        with scratch(vertex_ids.sparkSession):
-            start = (vertex_ids.join(adj.salts.select("id", "salts"), "id", "left")
-                     .select(F.explode(F.array(*[F.lit(t) for t in tols])).alias("tol"), "id",
-                             F.coalesce("salts", F.lit(0)).alias("salts"))
-                     .select(F.col("tol").alias("run"), "tol", "id", "salts", F.lit(reset_prob).alias("delta")))
+        with scratch(spark):
+            # Runs are numbered, so that the plan doesn't hold their tolerances; each starts at every vertex.
+            runs = cut_lineage(tolerances.select("tol").distinct().withColumn("number", F.row_number().over(Window.orderBy("tol"))))
+            every = F.sequence(F.lit(1), F.lit(runs.count())) if not runs.isEmpty() else F.array().cast("array<int>")
+            start = (vertex_ids.join(adj.salts.select("id", "salts"), "id", "left").withColumn("number", F.explode(every))
+                     .join(runs, "number").select(F.col("tol").alias("run"), "tol", "id", F.coalesce("salts", F.lit(0)).alias("salts"), F.lit(reset_prob).alias("delta")))
             ranks = propagate_deltas(adj, start, reset_prob, max_rounds)
             return keep(ranks.select(F.col("run").alias("tol"), "id", "rank"))
     finally:

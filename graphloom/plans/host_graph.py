@@ -46,18 +46,12 @@ def _graph(spark: SparkSession, store: str, vertex_attrs=None, edge_attrs=None,
     return load_host_graph(spark, store, vertex_attrs=vertex_attrs, edge_attrs=edge_attrs, **names)
 
 
-def _ranking(tol, reset_prob, max_rounds) -> dict:
-    """Checked settings of the PageRank jobs."""
-    return {"tol": params.positive_number("tol", tol), "reset_prob": params.fraction("reset_prob", reset_prob),
-            "max_rounds": params.optional_count("max_rounds", max_rounds)}
-
-
 # ---------------------------------------------------------------- algorithms
 
 def keyed_pagerank(spark: SparkSession, store: str, tol: float = 1e-4, reset_prob: float = RESET_PROB,
                    max_rounds: int | None = None, **names: str) -> DataFrame:
     """PageRank of every host (not normalized) until no delta exceeds ``tol``."""
-    settings = _ranking(tol, reset_prob, max_rounds)
+    settings = params.ranking(tol, reset_prob, max_rounds)
     g = _graph(spark, store, **names)
     return pagerank(g.vertex_ids(), g.edge_pairs(), **settings)
 
@@ -75,7 +69,7 @@ def named_tables_pagerank(spark: SparkSession, store: str, vertices: str = VERTI
     As it stands, links count for the host they come from: edges run from ``tov`` to
     ``fromv``.  Repeated and null vertex ids, and edges with a null end, change nothing.
     """
-    settings = _ranking(tol, reset_prob, max_rounds)
+    settings = params.ranking(tol, reset_prob, max_rounds)
     for table, columns in ((vertices, {"vertex_id": vertex_id}), (edges, {"source": source, "target": target})):
         found = read_table(spark, store, params.text("table name", table)).columns
         for name, column in columns.items():
@@ -114,7 +108,7 @@ def personalized_pagerank_job(spark: SparkSession, store: str, seed: int = DEFAU
                               max_rounds: int | None = None, **names: str) -> DataFrame:
     """PageRank restarted at ``seed``, normalized to sum 1; fails on an unknown seed."""
     seed = params.int64("seed", seed)
-    settings = _ranking(tol, reset_prob, max_rounds)
+    settings = params.ranking(tol, reset_prob, max_rounds)
     g = _graph(spark, store, **names)
     ids = g.vertex_ids()
     if ids.where(F.col("id") == seed).isEmpty():
@@ -122,10 +116,11 @@ def personalized_pagerank_job(spark: SparkSession, store: str, seed: int = DEFAU
     return personalized_pagerank(ids, g.edge_pairs(), seed, **settings)
 
 
-def keyed_components(spark: SparkSession, store: str, **names: str) -> DataFrame:
+def keyed_components(spark: SparkSession, store: str, max_rounds: int | None = None, **names: str) -> DataFrame:
     """Lowest vertex id of each host's weakly connected component."""
+    max_rounds = params.optional_count("max_rounds", max_rounds)
     g = _graph(spark, store, **names)
-    return weak_components(g.vertex_ids(), g.edge_pairs())
+    return weak_components(g.vertex_ids(), g.edge_pairs(), max_rounds)
 
 
 def component_sizes(spark: SparkSession, store: str) -> DataFrame:
@@ -133,11 +128,12 @@ def component_sizes(spark: SparkSession, store: str) -> DataFrame:
     return sizes_of(keyed_components(spark, store))
 
 
-def keyed_strong_components(spark: SparkSession, store: str, max_rounds: int | None = None, **names: str) -> DataFrame:
-    """Lowest vertex id of each host's strongly connected component."""
-    max_rounds = params.optional_count("max_rounds", max_rounds)
+def keyed_strong_components(spark: SparkSession, store: str, max_rounds: int | None = None, max_steps: int | None = None,
+                            **names: str) -> DataFrame:
+    """Lowest vertex id of each host's strongly connected component; ``max_steps`` limits the steps within a round."""
+    max_rounds, max_steps = params.optional_count("max_rounds", max_rounds), params.optional_count("max_steps", max_steps)
     g = _graph(spark, store, **names)
-    return strong_components(g.vertex_ids(), g.edge_pairs(), max_rounds)
+    return strong_components(g.vertex_ids(), g.edge_pairs(), max_rounds, max_steps)
 
 
 def strong_within_weak(spark: SparkSession, store: str) -> DataFrame:

@@ -53,6 +53,12 @@ def fraction(name: str, value) -> float:
     return number
 
 
+def ranking(tol, reset_prob, max_rounds) -> dict:
+    """Checked settings of a PageRank job."""
+    return {"tol": positive_number("tol", tol), "reset_prob": fraction("reset_prob", reset_prob),
+            "max_rounds": optional_count("max_rounds", max_rounds)}
+
+
 def text(name: str, value) -> str:
     if not isinstance(value, str):
         raise ValueError(f"{name} must be text, got {value!r}")

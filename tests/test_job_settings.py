@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom.jobs import JOBS
 from graphloom.operators.adjacency import build_adjacency, expand
 from graphloom.operators.graph import Graph
 from graphloom.operators.paths import hop_distances, shortest_hops
+from graphloom.operators.ranking import pagerank_runs
 from graphloom.operators.strong import strong_components
 from graphloom.plans.host_graph import keyed_pagerank, landmark_distances
 
@@ -61,3 +63,20 @@ def test_rounds_neither_shuffle_nor_sort_the_edges(spark):
     above_the_cache = plan.split("InMemoryRelation")[0]
     assert "SortMergeJoin" in above_the_cache
     assert above_the_cache.count("Sort [") == above_the_cache.count("Exchange") == 1  # the frontier's
+
+
+@pytest.mark.parametrize("job, settings", [
+    ("keyed_components", {"max_rounds": 0}), ("edge_list_pagerank", {"max_rounds": 1}), ("edge_list_components_labelled", {"max_rounds": 0}),
+    ("edge_list_strong_components", {"max_steps": 1}), ("doc_components", {"max_rounds": 0}), ("doc_pagerank", {"max_rounds": 1, "reset_prob": 0.3}),
+    ("keyed_strong_components", {"max_steps": 1}), ("legacy_personalized_pagerank", {"max_rounds": 1})])
+def test_every_iterative_job_has_a_limit(spark, data_dir, job, settings):
+    with pytest.raises(RuntimeError, match="converge|more than|did not end"):
+        JOBS[job](spark, f"{data_dir}/sf0.001", **settings)
+
+
+def test_runs_without_and_with_repeated_tolerances(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    assert pagerank_runs(spark.range(1, 4), edges, []).count() == 0
+    runs = pagerank_runs(spark.range(1, 4), edges, spark.createDataFrame([(0.2,), (1e-4,), (0.2,)], "tol double"))
+    assert sorted(tuple(r) for r in runs.collect()) == [(1e-4, 1, 0.15), (1e-4, 2, pytest.approx(0.2775)), (1e-4, 3, pytest.approx(0.385875)),
+                                                        (0.2, 1, 0.15), (0.2, 2, 0.15), (0.2, 3, 0.15)]
