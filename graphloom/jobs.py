@@ -72,6 +72,7 @@ JOBS = {
     "strong_component_map": host_structure.strong_component_map,
     "link_trusses": host_structure.link_trusses,
     "host_closeness": host_structure.host_closeness,
+    "host_affinity": host_structure.host_affinity,
     "monthly_host_ranks": host_structure.monthly_host_ranks,
     "refreshed_host_ranks": host_structure.refreshed_host_ranks,
     "named_tables_pagerank": host_graph.named_tables_pagerank,

@@ -19,7 +19,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Distinct edges per partition of the persisted table: enough work per task
@@ -46,8 +46,10 @@ class Adjacency:
         self.degrees.unpersist()
 
 
-def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacency:
-    """Group, weight, salt, partition and persist ``src, dst`` edge rows."""
+def build_adjacency(edges: DataFrame | Adjacency, salt_chunk: int | None = None) -> Adjacency:
+    """Group, weight, salt, partition and persist ``src, dst`` edge rows; a layout made earlier is taken as it is."""
+    if isinstance(edges, Adjacency):
+        return edges
     spark = edges.sparkSession
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
     out_deg = (pairs.groupBy("src").agg(F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout"))
@@ -77,6 +79,33 @@ def build_adjacency(edges: DataFrame, salt_chunk: int | None = None) -> Adjacenc
     return Adjacency(table, salts.select("id", "salts", F.col("deg").cast("long").alias("deg")), n_parts, out_deg)
 
 
+def store_adjacency(edges: DataFrame, name: str, folder: str) -> None:
+    """Lay ``src, dst`` edge rows out once and for all, as tables ``<name>_links`` and ``<name>_degrees`` in ``folder``.
+
+    The links are bucketed and sorted by ``(src, salt)``, with one bucket for
+    each partition.  Jobs that get the tables from :func:`open_adjacency`
+    neither group, weight nor shuffle them again.
+    """
+    adj = build_adjacency(edges)
+    try:
+        (adj.edges.write.bucketBy(adj.partitions, "src", "salt").sortBy("src", "salt")
+         .option("path", f"{folder}/links").saveAsTable(f"{name}_links"))
+        adj.salts.write.option("path", f"{folder}/degrees").saveAsTable(f"{name}_degrees")
+    finally:
+        adj.release()
+
+
+def open_adjacency(spark: SparkSession, name: str) -> Adjacency:
+    """A layout written by :func:`store_adjacency`; it can stand in for the edges of any ranking.
+
+    Its links stay on disk: a cached copy would lose the buckets, and with them
+    the merge without a shuffle.
+    """
+    about = spark.sql(f"DESCRIBE FORMATTED {name}_links").where(F.col("col_name") == "Num Buckets").first()
+    degrees = spark.table(f"{name}_degrees")
+    return Adjacency(spark.table(f"{name}_links"), degrees, int(about["data_type"]), degrees)
+
+
 def with_salts(adj: Adjacency, rows: DataFrame) -> DataFrame:
     """``rows`` (with ``id``) plus the vertex's salt count and out-degree (0 without out-edges)."""
     return (rows.join(adj.salts, "id", "left")

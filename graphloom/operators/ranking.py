@@ -15,6 +15,8 @@ Scale notes:
 * The edge table is grouped once into ``(src, dst, multiplicity)``, weighted,
   hash-partitioned on ``(src, salt)`` and persisted, so the rounds never
   shuffle it again; only the frontier is shuffled to meet it.
+* Where a function takes ``edges``, it also takes a layout that an earlier job
+  stored (:func:`graphloom.operators.adjacency.open_adjacency`).
 * A vertex with a huge out-degree is split over several salts: its frontier row
   is replicated per salt and each salt holds a share of its edges, so no task
   receives a hot vertex's whole edge list.

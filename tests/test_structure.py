@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.jobs import JOBS
+from graphloom.operators.adjacency import expand, open_adjacency, store_adjacency
 from graphloom.operators.closeness import harmonic_closeness
 from graphloom.operators.communities import label_communities
 from graphloom.operators.condensation import condense, levels, regions
@@ -15,9 +16,11 @@ from graphloom.operators.graph import Graph
 from graphloom.operators.hierarchy import roll_up
 from graphloom.operators.landmarks import distance_bounds, landmark_index, most_linked
 from graphloom.operators.rank_upkeep import refresh_ranks
+from graphloom.operators.ranking import pagerank, personalized_pagerank
 from graphloom.operators.routes import shortest_routes
 from graphloom.operators.trusses import link_trusses
 from tests import graphs as T
+from tests.conftest import rows_close
 
 ALONE = -7
 
@@ -208,3 +211,23 @@ def test_monthly_ranks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == expected
+
+
+def test_rankings_share_a_stored_layout(spark, out_dir):
+    g = _graph(spark, T.CIRCLES)
+    store_adjacency(g.edge_pairs(), "circles", out_dir)
+    links = open_adjacency(spark, "circles")
+    assert not rows_close(pagerank(g.vertex_ids(), links).collect(), pagerank(g.vertex_ids(), g.edge_pairs()).collect())
+    assert not rows_close(personalized_pagerank(g.vertex_ids(), links, 22).collect(),
+                          personalized_pagerank(g.vertex_ids(), g.edge_pairs(), 22).collect())
+    frontier = links.salts.select("id", "salts", F.lit(1.0).alias("delta"))
+    plan = expand(links, frontier, ["delta"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan, "only the frontier moves"
+
+
+def test_affinity_of_hosts(spark, data_dir, out_dir):
+    store = f"{data_dir}/sf0.001"
+    rows = JOBS["host_affinity"](spark, store, tol=1e-3, out_dir=out_dir).collect()
+    near = dict(JOBS["personalized_pagerank"](spark, store, tol=1e-3).collect())
+    assert {r["id"] for r in rows} == set(near) and abs(sum(r["rank"] for r in rows) - 1) < 1e-9
+    assert all(abs(r["affinity"] - near[r["id"]]) < 1e-9 and abs(r["lift"] * r["rank"] - r["affinity"]) < 1e-9 for r in rows)
