@@ -6,6 +6,8 @@ import pytest
 
 from graphloom.operators.components import weak_components
 from graphloom.operators.paths import hop_distances, reversed_edges
+from graphloom.operators import ranking
+from graphloom.operators.adjacency import expand
 from graphloom.operators.ranking import (fixed_point_pagerank, legacy_personalized_pagerank,
                                          normalize_to_count, pagerank, pagerank_runs,
                                          personalized_pagerank)
@@ -191,3 +193,18 @@ def test_pair_hops_match_model(spark):
         if dist is not None:
             expected[k] = dist
     assert got == expected
+
+
+def test_fixed_point_passes_on_few_deltas(spark, monkeypatch):
+    edges = T.random_graph(1, 40, 90, hub=0)
+    v, e = _frames(spark, edges)
+    moved = []
+
+    def counted(adj, front, carry):
+        moved.append(front.where("salts > 0").count())
+        return expand(adj, front, carry)
+
+    monkeypatch.setattr(ranking, "expand", counted)
+    got = _as_dict(fixed_point_pagerank(v, e, rel_error=0.05), "rank")
+    assert got == pytest.approx(T.model_pagerank(T.vertices_of(edges), edges, tol=1e-9), rel=0.05)
+    assert 2 * sum(moved) < len(moved) * len({a for a, _ in edges})
