@@ -16,21 +16,22 @@ FEW_ROWS = 100_000
 def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], n: str, few_rows: int = FEW_ROWS) -> DataFrame:
     """Inner join of ``rows`` with the one row that ``table`` has for each key; null keys equal each other.
 
-    ``table`` is a written table whose column ``n`` counts the rows of each key.
-    If it has at most ``few_rows``, it goes to every task.  Otherwise only hot
-    keys do, at most ``SHARES`` of them, so their rows stay where they are; only
-    rows of other keys are moved to meet their key.
+    ``table`` is a written table whose column ``n`` counts the rows of each key;
+    its keys have the types that they have in ``rows``.  If it has at most
+    ``few_rows``, it goes to every task.  Otherwise only hot keys do, at most
+    ``SHARES`` of them, so their rows stay where they are; only rows of other
+    keys are moved to meet their key.  A filter by hash parts the two on both
+    sides, so every row passes one join, and keys of equal hash stay together.
     """
     total, size = table.agg(F.coalesce(F.sum(n), F.lit(0)), F.count(F.lit(1))).first()
-    hot = F.col(n) * SHARES >= F.lit(total)
 
-    def match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    def match(left: DataFrame, right: DataFrame) -> DataFrame:
         right = right.withColumnsRenamed({k: f"_{k}_of_table" for k in keys})
         same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_{k}_of_table"]) for k in keys])
-        return left.join(right, same, how).drop(*[f"_{k}_of_table" for k in keys])
+        return left.join(right, same).drop(*[f"_{k}_of_table" for k in keys])
 
     if size <= few_rows:
-        return match(rows, F.broadcast(table), "inner")
-    often = match(rows, F.broadcast(table.where(hot)), "inner")
-    rest = match(rows, F.broadcast(table.where(hot).select(*keys)), "left_anti")
-    return often.unionByName(match(rest, table.where(~hot), "inner"))
+        return match(rows, F.broadcast(table))
+    key_hash = F.xxhash64(*keys)
+    hot = key_hash.isin([r[0] for r in table.where(F.col(n) * SHARES >= F.lit(total)).select(key_hash).collect()])
+    return match(rows.where(hot), F.broadcast(table.where(hot))).unionByName(match(rows.where(~hot), table.where(~hot)))
